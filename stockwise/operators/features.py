@@ -120,16 +120,26 @@ def one_hot_levels(df: DataFrame, columns=ONE_HOT_COLUMNS) -> dict[str, list[str
     return {c: list(row[c] or []) for c in columns}
 
 
-def indicator_name(column: str, level: str) -> str:
-    return f"{column}_{level}"
+def indicator_names(levels: dict[str, list[str]]) -> dict[tuple[str, str], str]:
+    """``column_level`` per (column, level).  Spark resolves column names
+    without regard to case, so a level differing from another only in case
+    (``Grip`` and ``grip``) gets a numbered suffix."""
+    names: dict[tuple[str, str], str] = {}
+    seen: set[str] = set()
+    for c, values in levels.items():
+        for v in values:
+            name, k = f"{c}_{v}", 2
+            while name.lower() in seen:
+                name, k = f"{c}_{v}_{k}", k + 1
+            seen.add(name.lower())
+            names[(c, v)] = name
+    return names
 
 
 def add_one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     """One 0/1 column per level; no level is dropped."""
-    cols = {
-        indicator_name(c, v): (F.col(c) == F.lit(v)).cast("int") for c, values in levels.items() for v in values
-    }
-    return df.withColumns(cols)
+    names = indicator_names(levels)
+    return df.withColumns({names[(c, v)]: (F.col(c) == F.lit(v)).cast("int") for (c, v) in names})
 
 
 BASE_FEATURES = (
@@ -153,5 +163,5 @@ def feature_table(panel: DataFrame, equipment: DataFrame, holdout_weeks: int = H
     joined = with_split(joined, cutoff)
     levels = one_hot_levels(joined)
     with_dummies = add_one_hot(joined, levels)
-    features = list(BASE_FEATURES) + [indicator_name(c, v) for c, vs in levels.items() for v in vs]
+    features = list(BASE_FEATURES) + list(indicator_names(levels).values())
     return with_dummies.dropna(subset=features), features

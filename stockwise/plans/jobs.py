@@ -394,7 +394,7 @@ def one_hot_features(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     rows = i.panel.join(i.equipment.select("sku_id", "equipment_category"), "sku_id", "left")
     levels = fe.one_hot_levels(rows)
-    names = [fe.indicator_name(c, v) for c, vs in levels.items() for v in vs]
+    names = list(fe.indicator_names(levels).values())
     return fe.add_one_hot(rows, levels).select(*PANEL_KEY, *names)
 
 
@@ -753,3 +753,29 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     run("star_load", star_schema_load)
     run("export", dashboard_export)
     return spark.createDataFrame(report, "stage string, status string, rows long, detail string")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def request_log_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockwise.streaming.requests import land_request_log
+
+    base = table_path(spark, source_dir, "stream")
+    return land_request_log(spark, source_dir, f"{base}/request_log", f"{base}/_checkpoints/request_log")
+
+
+def request_stream_weekly_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockwise.streaming.requests import stream_weekly_units
+
+    base = table_path(spark, source_dir, "stream")
+    return stream_weekly_units(spark, source_dir, f"{base}/weekly_request_units", f"{base}/_checkpoints/weekly_request_units")
+
+
+def demand_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    from stockwise.streaming.demand import upsert_demand_stream
+
+    base = table_path(spark, source_dir, "stream")
+    return upsert_demand_stream(
+        spark, source_dir, f"{base}/fact_demand_weekly", f"{base}/demand_quarantine", f"{base}/_checkpoints/demand"
+    )

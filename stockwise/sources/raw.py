@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.sources.schemas import RAW_SCHEMAS
@@ -28,4 +30,8 @@ def read_raw_stream(spark: SparkSession, source_dir: str, name: str, max_files_p
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(raw_path(source_dir, name))
+    path = raw_path(source_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        # A file stream watches a folder: watch the source folder for this one file name.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    return reader.parquet(path)
