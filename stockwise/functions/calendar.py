@@ -18,6 +18,11 @@ def utc_week_start(ts: Column | str) -> Column:
     return F.trunc(utc_day, "week")
 
 
+def days_after(date: Column | str, days: int) -> Column:
+    """Midnight UTC ``days`` after a date, as a timestamp (no session time zone involved)."""
+    return F.timestamp_seconds((F.unix_date(_c(date)) + F.lit(days)).cast("long") * F.lit(86_400))
+
+
 def season_of(date: Column | str) -> Column:
     """Meteorological season of a date's month: Dec-Feb Winter, Mar-May Spring,
     Jun-Aug Summer, Sep-Nov Fall."""

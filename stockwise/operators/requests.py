@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.config import LATE_AFTER_DAYS
-from stockwise.functions import strip, utc_week_start
+from stockwise.functions import days_after, strip, utc_week_start
 
 
 def late_request_report(requests: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     lines = requests.select(
         "request_id", utc_week_start("requested_at").alias("week_start_date"), "received_at", "quantity"
     ).dropDuplicates(["request_id"])
-    deadline = F.date_add(F.col("week_start_date"), late_after_days).cast("timestamp")
+    deadline = days_after("week_start_date", late_after_days)
     late = F.col("received_at") >= deadline
     out = lines.groupBy("week_start_date").agg(
         F.count(F.lit(1)).alias("requests"),

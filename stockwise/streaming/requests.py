@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.config import LATE_AFTER_DAYS
-from stockwise.functions import strip, utc_week_start
+from stockwise.functions import days_after, strip, utc_week_start
 from stockwise.sources.raw import read_raw_stream
 
 
@@ -48,7 +48,7 @@ def on_time_request_lines(lines: DataFrame, late_after_days: int = LATE_AFTER_DA
         "quantity",
         "received_at",
     )
-    deadline = F.date_add(F.col("week_start_date"), late_after_days).cast("timestamp")
+    deadline = days_after("week_start_date", late_after_days)
     return keyed.filter(F.col("location_id").isNotNull() & (F.col("received_at") < deadline))
 
 
