@@ -26,9 +26,10 @@ def baseline_forecasts(panel: DataFrame) -> DataFrame:
     )
 
 
-def holdout(forecasts: DataFrame, panel: DataFrame | None = None, holdout_weeks: int = HOLDOUT_WEEKS) -> DataFrame:
+def holdout(forecasts: DataFrame, panel: DataFrame | None = None, holdout_weeks: int = HOLDOUT_WEEKS, cutoff=None) -> DataFrame:
     """Rows of a forecast table on or after the cutoff of the panel they come from."""
-    cutoff = cutoff_week(panel if panel is not None else forecasts, holdout_weeks)
+    if cutoff is None:
+        cutoff = cutoff_week(panel if panel is not None else forecasts, holdout_weeks)
     return forecasts.filter(F.col("week_start_date") >= cutoff)
 
 

@@ -40,17 +40,17 @@ def with_split(panel: DataFrame, cutoff) -> DataFrame:
     return panel.withColumn("split", F.when(F.col("week_start_date") < cutoff, F.lit("train")).otherwise(F.lit("test")))
 
 
-def time_split_summary(panel: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS) -> DataFrame:
-    cutoff = cutoff_week(panel, holdout_weeks)
+def time_split_summary(panel: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS, cutoff=None) -> DataFrame:
+    cutoff = cutoff if cutoff is not None else cutoff_week(panel, holdout_weeks)
     w = F.col("week_start_date")
     return panel.agg(F.count_if(w < cutoff).alias("train_rows"), F.count_if(w >= cutoff).alias("test_rows")).select(
         cutoff.alias("cutoff_date"), "train_rows", "test_rows"
     )
 
 
-def split_leakage_check(panel: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS) -> DataFrame:
+def split_leakage_check(panel: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS, cutoff=None) -> DataFrame:
     """Weeks and rows per side; fails when a train week is not before every test week."""
-    cutoff = cutoff_week(panel, holdout_weeks)
+    cutoff = cutoff if cutoff is not None else cutoff_week(panel, holdout_weeks)
     sides = with_split(panel, cutoff).groupBy("split").agg(
         F.min("week_start_date").alias("first_week"),
         F.max("week_start_date").alias("last_week"),
@@ -148,11 +148,11 @@ BASE_FEATURES = (
 )
 
 
-def feature_table(panel: DataFrame, equipment: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS):
+def feature_table(panel: DataFrame, equipment: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS, cutoff=None):
     """Model-ready rows: baselines, lags, rolling std, SKU train mean, calendar
     parts, activity flag and indicators, with a ``split`` column; rows missing
     a feature are dropped.  Returns (frame, feature column names)."""
-    cutoff = cutoff_week(panel, holdout_weeks)
+    cutoff = cutoff if cutoff is not None else cutoff_week(panel, holdout_weeks)
     series = add_lag_features(add_baselines(panel))
     cats = equipment.select("sku_id", "equipment_category")
     joined = (

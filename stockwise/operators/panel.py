@@ -40,7 +40,9 @@ def request_lines(requests: DataFrame) -> DataFrame:
         utc_week_start("requested_at").alias("week_start_date"),
         "quantity",
     )
-    return lines.dropDuplicates(["request_id"])
+    # Copies agree on every column, so a hash DISTINCT over the projected
+    # columns de-duplicates request_ids (with a map-side partial step).
+    return lines.distinct()
 
 
 def weekly_request_units(requests: DataFrame) -> DataFrame:
@@ -68,17 +70,34 @@ def production_context(calendar: DataFrame) -> DataFrame:
 
 
 def week_bounds(calendar: DataFrame):
-    """First Monday on or after the earliest calendar week, and the latest week,
-    as scalar subqueries."""
-    first = calendar.agg(F.next_day(F.date_sub(F.min("week_start_date"), 1), "Mon")).scalar()
-    last = calendar.agg(F.max("week_start_date")).scalar()
-    return first, last
+    """First Monday on or after the earliest calendar week, and the latest week.
 
+    Two dates, computed in one small aggregate and returned to the driver, so
+    later plans carry them as literals."""
+    row = calendar.agg(
+        F.next_day(F.date_sub(F.min("week_start_date"), 1), "Mon").alias("first"), F.max("week_start_date").alias("last")
+    ).first()
+    return row["first"], row["last"]
 
-def dense_panel(equipment: DataFrame, locations: DataFrame, calendar: DataFrame, requests: DataFrame) -> DataFrame:
+
+def panel_weeks(first, last) -> list:
+    """Every Monday from ``first`` to ``last`` (at most a few hundred dates)."""
+    import datetime as dt
+
+    if first is None or last is None:
+        return []
+    return [first + dt.timedelta(weeks=k) for k in range((last - first).days // 7 + 1)]
+
+
+def dense_panel(equipment: DataFrame, locations: DataFrame, calendar: DataFrame, requests: DataFrame, bounds=None) -> DataFrame:
     """One row per catalogue SKU x location x calendar week with units from the
-    request log (0 when none) and the location-week production context."""
-    first, last = week_bounds(calendar)
+    request log (0 when none) and the location-week production context.
+
+    ``bounds`` is the (first, last) week pair of :func:`week_bounds`."""
+    first, last = bounds if bounds is not None else week_bounds(calendar)
+    if first is None:
+        raise ValueError("the production calendar is empty: the panel has no weeks")
+    first, last = F.lit(first), F.lit(last)
     loc_ids = locations.select(strip("location_id").alias("location_id")).agg(
         F.sort_array(F.collect_set("location_id"))
     ).scalar()

@@ -5,9 +5,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwise.operators.cleaning import clean_demand, clean_equipment, clean_locations, clean_stock
-from stockwise.operators.panel import dense_panel
+from stockwise.config import HOLDOUT_WEEKS
+from stockwise.operators import evaluate as ev
+from stockwise.operators.features import SplitError
+from stockwise.operators.panel import dense_panel, panel_weeks, week_bounds
+from stockwise.sources.tables import stage
 from stockwise.sources.raw import RAW_TABLES, read_raw
 
 CHECKED_RAW = ("equipment_catalog", "rental_locations", "demand_weekly", "stock_snapshot")
@@ -49,5 +54,32 @@ class Inputs:
     @cached_property
     def panel(self) -> DataFrame:
         return dense_panel(
-            self.raw("equipment_catalog"), self.raw("rental_locations"), self.raw("production_calendar"), self.raw("rental_requests")
+            self.raw("equipment_catalog"),
+            self.raw("rental_locations"),
+            self.raw("production_calendar"),
+            self.raw("rental_requests"),
+            self.week_bounds,
         )
+
+    @cached_property
+    def week_bounds(self):
+        """First and last panel week (two dates from one small aggregate)."""
+        return week_bounds(self.raw("production_calendar"))
+
+    @cached_property
+    def cutoff(self):
+        """First holdout week: the 10th latest distinct week of the panel.
+
+        Every series of the dense panel holds every calendar week, so the
+        panel's distinct weeks are the calendar grid and the cutoff is a
+        date computed without touching the panel."""
+        weeks = panel_weeks(*self.week_bounds)
+        if len(weeks) < HOLDOUT_WEEKS:
+            raise SplitError(f"time split needs at least {HOLDOUT_WEEKS} distinct weeks, the panel has {len(weeks)}")
+        return F.lit(weeks[-HOLDOUT_WEEKS])
+
+    @cached_property
+    def holdout(self) -> DataFrame:
+        """Baseline forecasts of the holdout weeks, staged once and shared by
+        the metrics, the demand rate and the category error."""
+        return stage(ev.holdout(ev.baseline_forecasts(self.panel), cutoff=self.cutoff), "holdout")

@@ -367,11 +367,13 @@ def approx_distinct_skus_requested(spark: SparkSession, source_dir: str) -> Data
 
 
 def time_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.time_split_summary(Inputs(spark, source_dir).panel)
+    i = Inputs(spark, source_dir)
+    return fe.time_split_summary(i.panel, cutoff=i.cutoff)
 
 
 def split_leakage_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.split_leakage_check(Inputs(spark, source_dir).panel)
+    i = Inputs(spark, source_dir)
+    return fe.split_leakage_check(i.panel, cutoff=i.cutoff)
 
 
 def baseline_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,8 +386,8 @@ def series_lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sku_train_average(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Inputs(spark, source_dir).panel
-    return fe.sku_train_average(p, fe.cutoff_week(p))
+    i = Inputs(spark, source_dir)
+    return fe.sku_train_average(i.panel, i.cutoff)
 
 
 def one_hot_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,7 +402,7 @@ def one_hot_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    table, features = fe.feature_table(i.panel, i.equipment)
+    table, features = fe.feature_table(i.panel, i.equipment, cutoff=i.cutoff)
     return table.select(*PANEL_KEY, "split", "units_requested", *features)
 
 
@@ -418,7 +420,7 @@ def series_trace(spark: SparkSession, source_dir: str, sku_id: str | None = None
 
 
 def _holdout(i: Inputs) -> DataFrame:
-    return ev.holdout(ev.baseline_forecasts(i.panel), i.panel)
+    return i.holdout
 
 
 def forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -473,7 +475,7 @@ def _forest_run(spark: SparkSession, source_dir: str, params: ForestParams = For
     if key in _FORESTS:
         return _FORESTS[key]
     i = Inputs(spark, source_dir)
-    table, features = fe.feature_table(i.panel, i.equipment)
+    table, features = fe.feature_table(i.panel, i.equipment, cutoff=i.cutoff)
     cols = [*PANEL_KEY, "split", "units_requested", "naive_forecast", "ma4_forecast", *features]
     staged = stage(table.select(*dict.fromkeys(cols)), "features")
     sides = staged.groupBy("split").agg(F.min("week_start_date").alias("lo"), F.max("week_start_date").alias("hi"))

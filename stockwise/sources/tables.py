@@ -2,7 +2,7 @@
 
 Output tables live under one root folder:
 
-* ``stockwise.output.dir`` if the session sets it, else
+* ``spark.stockwise.output.dir`` if the session sets it, else
 * ``<spark.checkpoint.dir>/stockwise``, the shared folder the cluster names.
 
 Inside the root, each source folder gets its own namespace so that jobs over
@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT_CONF = "stockwise.output.dir"
+OUTPUT_CONF = "spark.stockwise.output.dir"
 
 
 class DataCheckError(RuntimeError):
@@ -30,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) or stockwise.output.dir")
+        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) or spark.stockwise.output.dir")
     return root.rstrip("/")
 
 

@@ -42,6 +42,6 @@ def sf0001(data_root) -> str:
 def scratch(spark):
     """A fresh output root for jobs that write tables."""
     path = tempfile.mkdtemp(prefix="stockwise-test-out-")
-    spark.conf.set("stockwise.output.dir", path)
+    spark.conf.set("spark.stockwise.output.dir", path)
     yield path
-    spark.conf.unset("stockwise.output.dir")
+    spark.conf.unset("spark.stockwise.output.dir")
