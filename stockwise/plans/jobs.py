@@ -40,7 +40,7 @@ from stockwise.sources.schemas import (
     DASHBOARD_INVENTORY_RISK,
     DASHBOARD_KPI_SUMMARY,
 )
-from stockwise.sources.tables import DataCheckError, overwrite, require, stage, table_path, violations
+from stockwise.sources.tables import DataCheckError, overwrite, stage, table_path, violations
 
 # ---------------------------------------------------------------- checks
 
@@ -189,18 +189,24 @@ CLEANERS = {
 }
 
 
-def _staged_clean(i: Inputs, raw_name: str) -> DataFrame:
+def _staged_clean(i: Inputs, raw_name: str) -> tuple[DataFrame, int]:
+    """Clean one raw table into the staging area and check it.
+
+    One aggregate over the staged rows counts them and every rule failure;
+    the job raises before anything is written to the table's location."""
     table, cleaner, make_rules = CLEANERS[raw_name]
     staged = stage(cleaner(i.raw(raw_name)), table)
     rules = make_rules()
-    if rules:
-        require(staged, rules, f"cleaning {raw_name}")
-    return staged
+    counts = violations(staged, {"_rows": F.lit(False), **rules})
+    bad = {k: v for k, v in counts.items() if k != "_rows" and v}
+    if bad:
+        raise DataCheckError(f"cleaning {raw_name}: rows failing checks {bad}")
+    return staged, counts["_rows"]
 
 
 def _clean_and_write(spark: SparkSession, source_dir: str, raw_name: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    staged = _staged_clean(i, raw_name)
+    staged, _ = _staged_clean(i, raw_name)
     path = table_path(spark, source_dir, CLEANERS[raw_name][0])
     overwrite(staged, path)
     return spark.read.parquet(path)
@@ -222,29 +228,29 @@ def clean_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_and_write(spark, source_dir, "stock_snapshot")
 
 
-def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, tuple[DataFrame, int]]:
     """Run all four cleaners and their checks; write the four tables only when
-    every check passed.  Returns the written tables by raw name."""
+    every check passed.  Returns (written table, rows) by raw name."""
     i = Inputs(spark, source_dir)
     staged = {name: _staged_clean(i, name) for name in CLEANERS}
     out = {}
-    for name, df in staged.items():
+    for name, (df, rows) in staged.items():
         path = table_path(spark, source_dir, CLEANERS[name][0])
         overwrite(df, path)
-        out[name] = spark.read.parquet(path)
+        out[name] = (spark.read.parquet(path), rows)
     return out
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean and write all four tables (all or none); rows in and out per table."""
     i = Inputs(spark, source_dir)
     written = clean_tables(spark, source_dir)
-    parts = [
-        i.raw(name).agg(F.count(F.lit(1)).alias("rows_in")).select(
-            F.lit(name).alias("table_name"), "rows_in", written[name].agg(F.count(F.lit(1))).scalar().alias("rows_out")
-        )
-        for name in CLEANERS
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    counts = reduce(
+        lambda a, b: a.unionByName(b),
+        [i.raw(name).agg(F.count(F.lit(1)).alias("rows_in")).select(F.lit(name).alias("table_name"), "rows_in") for name in CLEANERS],
+    )
+    rows_out = spark.createDataFrame([(name, rows) for name, (_, rows) in written.items()], "table_name string, rows_out long")
+    return counts.join(F.broadcast(rows_out), "table_name").select("table_name", "rows_in", "rows_out")
 
 
 # ---------------------------------------------------------------- panel
@@ -577,7 +583,7 @@ def dashboard_inventory_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_forecast_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return dash.dashboard_forecast_vs_actual(_holdout(i), i.panel, i.equipment, i.locations)
+    return dash.dashboard_forecast_vs_actual(_holdout(i), i.equipment, i.locations)
 
 
 def dashboard_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -692,7 +698,7 @@ def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
     job raises and replaces nothing.  Otherwise all six tables are written,
     dimensions first."""
     i = Inputs(spark, source_dir)
-    staged = {CLEANERS[n][0]: _staged_clean(i, n) for n in CLEANERS}
+    staged = {CLEANERS[n][0]: _staged_clean(i, n)[0] for n in CLEANERS}
     bad = violations_table(constraint_violations(staged))
     if bad:
         raise DataCheckError(f"star schema load refused, constraint violations: {bad}")
