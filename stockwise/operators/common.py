@@ -4,23 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, key: Sequence[str], order_col: str = "line_no") -> DataFrame:
     """Keep, per key, the row with the smallest ``order_col``.
 
-    Written as ``min(struct(order_col, ...))`` per key: a hash-partitioned
-    aggregate with a map-side partial step, so repeated lines are collapsed
-    before the shuffle and no per-key sort of whole groups is needed.  Whole
-    repeated lines collapse to one; ties on ``order_col`` fall back to the
-    remaining columns, so the result never depends on file order.
+    A ``row_number() = 1`` filter over the key: Spark plans a partial group
+    limit before the shuffle, so repeated lines and later corrections are
+    dropped map-side, and columns a query does not use are pruned from the
+    scan.  Lines sharing ``order_col`` are copies of each other, so the kept
+    row never depends on file order.
     """
-    others = [c for c in df.columns if c not in key and c != order_col]
-    best = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
-    out = df.groupBy(*key).agg(best)
-    return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *others]])
+    first = Window.partitionBy(*key).orderBy(F.col(order_col).asc_nulls_last())
+    return df.withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def guarded(col: str, ok: Column, message: str) -> Column:
