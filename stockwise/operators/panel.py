@@ -8,10 +8,11 @@ without gaps.  The panel is built without a join against the grid:
    depot never lands whole in one task;
 2. the grid is generated per SKU by exploding the location list and the
    week sequence (both small, bounded by the calendar), not by a cross join;
-3. grid rows and weekly sums are unioned and summed once, hash-partitioned by
-   (sku_id, location_id).  Every series has exactly one row per week, so this
-   partitioning is uniform, and the series windows that follow reuse it
-   without another shuffle.
+3. only the (sku, location) pairs are shuffled; each pair's weeks are
+   generated after the shuffle, and the weekly sums are shuffled with the same
+   hash partitioning, so grid rows and sums meet in one aggregate without a
+   further exchange.  Every series has exactly one row per week, so this
+   partitioning is uniform, and the series windows that follow reuse it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from stockwise.config import COVER_WEEKS, NO_PRODUCTION, RECENT_DAYS, SERIES_KEY
 from stockwise.functions import round_half_even, season_of, strip, utc_week_start
 from stockwise.operators.cleaning import add_calendar
 
+# Upper bound on depots for the dense grid (each SKU gets one series per depot).
+MAX_LOCATIONS = 100_000
+
 PANEL_COLUMNS = (
     "sku_id", "location_id", "week_start_date", "production_type", "production_size", "production_count",
     "season", "units_requested", "is_production_active", "year", "quarter", "month", "week_of_year",
@@ -98,24 +102,36 @@ def dense_panel(equipment: DataFrame, locations: DataFrame, calendar: DataFrame,
     if first is None:
         raise ValueError("the production calendar is empty: the panel has no weeks")
     first, last = F.lit(first), F.lit(last)
-    loc_ids = locations.select(strip("location_id").alias("location_id")).agg(
-        F.sort_array(F.collect_set("location_id"))
+    # The depot list is a small dimension, gathered once and exploded per SKU.
+    # The limit bounds the gather: past MAX_LOCATIONS the job stops instead.
+    ids = locations.select(strip("location_id").alias("location_id")).distinct().limit(MAX_LOCATIONS + 1)
+    loc_ids = ids.agg(
+        F.when(F.count(F.lit(1)) <= MAX_LOCATIONS, F.sort_array(F.collect_list("location_id"))).otherwise(
+            F.raise_error(F.lit(f"more than {MAX_LOCATIONS} locations: the dense panel would not fit"))
+        )
     ).scalar()
     weeks = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
+    parts = int(equipment.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    # Only (sku, location) pairs cross the network; each pair's weeks are
+    # generated after the shuffle, which keeps the pair's partitioning.
     skus = equipment.select(strip("sku_id").alias("sku_id")).distinct()
-    grid = (
-        skus.select("sku_id", F.explode(loc_ids).alias("location_id"))
-        .select("sku_id", "location_id", F.explode(weeks).alias("week_start_date"))
-        .select("sku_id", "location_id", "week_start_date", F.lit(0).cast("long").alias("units_requested"), F.lit(True).alias("in_grid"))
+    pairs = skus.select("sku_id", F.explode(loc_ids).alias("location_id")).repartition(parts, *SERIES_KEY)
+    grid = pairs.select(
+        "sku_id", "location_id", F.explode(weeks).alias("week_start_date"),
+        F.lit(0).cast("long").alias("units_requested"), F.lit(True).alias("in_grid"),
+    )
+    demand = (
+        weekly_request_units(requests)
+        .filter((F.col("week_start_date") >= first) & (F.col("week_start_date") <= last))
+        .select("sku_id", "location_id", "week_start_date", "units_requested", F.lit(False).alias("in_grid"))
+        .repartition(parts, *SERIES_KEY)
     )
-    demand = weekly_request_units(requests).filter(
-        (F.col("week_start_date") >= first) & (F.col("week_start_date") <= last)
-    ).select("sku_id", "location_id", "week_start_date", "units_requested", F.lit(False).alias("in_grid"))
 
+    # Both sides share the same hash partitioning, so the union keeps it and
+    # neither the sum below nor the series windows downstream shuffle again.
     dense = (
         grid.unionByName(demand)
-        .repartition(*SERIES_KEY)
         .groupBy("sku_id", "location_id", "week_start_date")
         .agg(F.sum("units_requested").alias("units_requested"), F.max("in_grid").alias("in_grid"))
         .filter(F.col("in_grid"))

@@ -20,9 +20,11 @@ def test_series_windows_reuse_the_panel_partitioning(spark, sf0001):
     i = Inputs(spark, sf0001)
     bf = ev.baseline_forecasts(i.panel)
     text = bf._jdf.queryExecution().executedPlan().toString()
-    window_part = text[: text.index("Window")]
-    # The exchange that builds the panel is keyed by (sku_id, location_id); the windows add none.
-    assert window_part.count("Exchange") == 0
+    # Grid pairs and weekly sums are both hash-partitioned by (sku_id, location_id):
+    # between the series windows and the union that meets them there is no exchange.
+    between = text[text.index("Window") : text.index("Union")]
+    assert "Exchange" not in between
+    assert "hashpartitioning(sku_id" in text
 
 
 def test_filters_reach_the_scan(spark, sf0001):
