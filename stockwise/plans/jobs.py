@@ -137,10 +137,48 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every data-quality finding over the raw catalogue, locations, demand and
     stock, in one long table: (check_name, table_name, subject, value).
 
-    A report only: it changes nothing and never stops the run."""
+    A report only: it changes nothing and never stops the run.  Per-column
+    facts (rows, NULLs, distinct values, impossible values, calendar range)
+    come from one wide aggregate per table; only duplicates, orphans, label
+    domains, season mismatches and the outlier fence need passes of their own.
+    """
     i = Inputs(spark, source_dir)
     eq, loc, dem_, st = (i.raw(n) for n in CHECKED_RAW)
     tables = {"equipment_catalog": eq, "rental_locations": loc, "demand_weekly": dem_, "stock_snapshot": st}
+    extra = {
+        "equipment_catalog": {
+            "range_violation:unit_cost <= 0": F.count_if(F.col("unit_cost") <= 0),
+            "range_violation:lead_time_days <= 0": F.count_if(F.col("lead_time_days") <= 0),
+            "distinct_values:sku_id": F.count_distinct("sku_id"),
+            "distinct_values:equipment_category": F.count_distinct("equipment_category"),
+        },
+        "rental_locations": {"distinct_values:location_id": F.count_distinct("location_id")},
+        "demand_weekly": {
+            "range_violation:units_requested < 0": F.count_if(F.col("units_requested") < 0),
+            "range_violation:production_count < 0": F.count_if(F.col("production_count") < 0),
+            "conditional_null:production_type": F.count_if(F.col("production_type").isNull() & (F.col("production_count") != 0)),
+            "distinct_values:sku_id": F.count_distinct("sku_id"),
+            "distinct_values:location_id": F.count_distinct("location_id"),
+            "distinct_weeks:week_start_date": F.count_distinct("week_start_date"),
+            "non_monday_dates:week_start_date": F.count_distinct(F.when(F.weekday("week_start_date") != 0, F.col("week_start_date"))),
+        },
+        "stock_snapshot": {
+            "range_violation:on_hand_qty <= 0": F.count_if(F.col("on_hand_qty") <= 0),
+            "distinct_values:sku_id": F.count_distinct("sku_id"),
+            "distinct_values:location_id": F.count_distinct("location_id"),
+        },
+    }
+
+    def long(name: str, df: DataFrame) -> DataFrame:
+        aggs = {"row_count:rows": F.count(F.lit(1))}
+        aggs.update({f"null_count:{c}": F.count_if(F.col(c).isNull()) for c in df.columns})
+        aggs.update(extra[name])
+        wide = df.agg(*[a.cast("double").alias(k) for k, a in aggs.items()])
+        out = wide.unpivot([], [f"`{k}`" for k in aggs], "item", "value")
+        parts = F.split(F.col("item"), ":", 2)
+        return out.select(
+            parts[0].alias("check_name"), F.lit(name).alias("table_name"), parts[1].alias("subject"), "value"
+        ).filter((F.col("check_name") != "null_count") | (F.col("value") > 0))
 
     def rows(check: str, df: DataFrame, table, subject, value) -> DataFrame:
         as_col = lambda v: F.col(v) if isinstance(v, str) and v in df.columns else F.lit(v)
@@ -152,27 +190,23 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         )
 
     dup = qc.duplicate_row_count(tables)
-    pc = qc.panel_completeness(dem_, st)
-    wr = qc.week_date_range_check(dem_)
+    pairs = qc.pair_coverage(dem_, st)
     iqr = qc.iqr_outlier_summary(dem_)
-    parts = [
-        rows("row_count", qc.table_row_counts(tables), "table_name", "rows", "row_count"),
-        rows("null_count", qc.null_counts(tables), "table_name", "column_name", "null_count"),
+    labels = qc.label_domain_check(eq, dem_).filter(~F.col("is_expected")).select(
+        "table_name", F.concat_ws("=", "column_name", F.coalesce("value", F.lit("NULL"))).alias("subject"), F.lit(1).alias("one")
+    )
+    seasons = qc.season_consistency_check(dem_).select(
+        F.concat_ws(" vs ", "expected_season", "found_season").alias("subject"), "rows"
+    )
+    parts = [long(name, df) for name, df in tables.items()] + [
         rows("duplicate_rows", dup, "table_name", "whole row", "duplicate_rows"),
         rows("duplicate_keys", dup, "table_name", "key", "duplicate_keys"),
-        rows("conditional_null", qc.conditional_null_check(dem_, i.raw("production_calendar")).filter(F.col("table_name") == "demand_weekly"), "table_name", "production_type", "violations"),
-        rows("panel_expected_rows", pc, "table_name", "expected", "expected_rows"),
-        rows("panel_actual_rows", pc, "table_name", "actual", "actual_rows"),
-        rows("distinct_weeks", wr, "demand_weekly", "week_start_date", "distinct_weeks"),
-        rows("non_monday_dates", wr, "demand_weekly", "week_start_date", "non_monday_dates"),
-        rows("distinct_values", qc.cardinality_check(eq, loc, dem_, st), "table_name", "column_name", "distinct_values"),
         rows("orphan_rows", qc.orphan_row_counts(dem_, eq), "demand_weekly", "sku_id", "orphaned_rows"),
         rows("orphan_location", qc.orphan_keys(dem_, eq, loc).filter(F.col("column_name") == "location_id").withColumn("one", F.lit(1)), "demand_weekly", "key_value", "one"),
-        rows("snapshot_only_pairs", qc.pair_coverage(dem_, st), "stock_snapshot", "pairs", "snapshot_only_pairs"),
-        rows("demand_only_pairs", qc.pair_coverage(dem_, st), "demand_weekly", "pairs", "demand_only_pairs"),
-        rows("unexpected_label", qc.label_domain_check(eq, dem_).filter(~F.col("is_expected")).withColumn("one", F.lit(1)).withColumn("subject", F.concat_ws("=", "column_name", F.coalesce("value", F.lit("NULL")))), "table_name", "subject", "one"),
-        rows("season_mismatch", qc.season_consistency_check(dem_).withColumn("subject", F.concat_ws(" vs ", "expected_season", "found_season")), "demand_weekly", "subject", "rows"),
-        rows("range_violation", qc.range_check(eq, dem_, st), "raw", "rule_name", "violations"),
+        rows("snapshot_only_pairs", pairs, "stock_snapshot", "pairs", "snapshot_only_pairs"),
+        rows("demand_only_pairs", pairs, "demand_weekly", "pairs", "demand_only_pairs"),
+        rows("unexpected_label", labels, "table_name", "subject", "one"),
+        rows("season_mismatch", seasons, "demand_weekly", "subject", "rows"),
         rows("outlier_fence", iqr, "demand_weekly", "units_requested", "upper_fence"),
         rows("rows_above_fence", iqr, "demand_weekly", "units_requested", "rows_above"),
     ]
