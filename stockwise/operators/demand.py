@@ -131,3 +131,23 @@ def top_category_locations(fact: DataFrame, equipment: DataFrame, locations: Dat
         .orderBy(F.desc("total_demand"), "equipment_category", "location_name")
         .limit(n)
     )
+
+
+def source_reconciliation(fact: DataFrame, panel: DataFrame) -> DataFrame:
+    """Weekly demand from the delivered fact against the request log's panel,
+    per (sku, location): totals from each source and their difference.
+
+    The two are separate sources, so they are not expected to agree; large
+    gaps point at missing deliveries or unlogged requests.  Pairs present in
+    only one source are kept, with 0 for the other."""
+    f = fact.groupBy("sku_id", "location_id").agg(
+        F.sum("units_requested").alias("fact_units"), F.count(F.lit(1)).alias("fact_weeks")
+    )
+    p = panel.groupBy("sku_id", "location_id").agg(F.sum("units_requested").alias("request_units"))
+    both = f.join(p, ["sku_id", "location_id"], "full_outer")
+    fu = F.coalesce(F.col("fact_units"), F.lit(0)).cast("long")
+    ru = F.coalesce(F.col("request_units"), F.lit(0)).cast("long")
+    return both.select(
+        "sku_id", "location_id", fu.alias("fact_units"), ru.alias("request_units"),
+        (fu - ru).alias("difference"), F.coalesce(F.col("fact_weeks"), F.lit(0)).alias("fact_weeks"),
+    )

@@ -131,3 +131,21 @@ def prediction_coverage(h: DataFrame, equipment: DataFrame, forecast_col: str =
 
 def average_forecast_demand(h: DataFrame, forecast_col: str = "ma4_forecast") -> DataFrame:
     return scored(h, forecast_col).groupBy("sku_id", "location_id").agg(F.avg("f").alias("avg_weekly_forecast_demand"))
+
+
+def error_by_week(h: DataFrame, forecast_cols=("naive_forecast", "ma4_forecast")) -> DataFrame:
+    """MAE and WAPE of each forecast per holdout week, on rows where every
+    listed forecast exists: does accuracy hold up across the holdout?"""
+    rows = h
+    for c in forecast_cols:
+        rows = rows.filter(F.col(c).isNotNull())
+    aggs = [F.count(F.lit(1)).alias("n_observations"), F.sum(F.abs("units_requested")).alias("_actual")]
+    for c in forecast_cols:
+        err = F.abs(F.col("units_requested") - F.col(c))
+        aggs += [F.avg(err).alias(f"{c}_mae"), F.sum(err).alias(f"_{c}_abs")]
+    out = rows.groupBy("week_start_date").agg(*aggs)
+    cols = ["week_start_date", "n_observations"]
+    for c in forecast_cols:
+        out = out.withColumn(f"{c}_wape", safe_divide(F.col(f"_{c}_abs"), F.col("_actual")))
+        cols += [f"{c}_mae", f"{c}_wape"]
+    return out.select(*cols).orderBy("week_start_date")

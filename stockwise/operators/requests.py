@@ -7,7 +7,7 @@ per-week aggregates that follow combine map-side before their shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.config import LATE_AFTER_DAYS
@@ -55,3 +55,26 @@ def approx_demand_quantiles(fact: DataFrame, equipment: DataFrame, accuracy: int
     return out.select(
         "equipment_category", "n_rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     )
+
+
+def channel_mix(requests: DataFrame) -> DataFrame:
+    """Request lines and units per depot and channel.
+
+    Channels are compared stripped and lower-cased (``Web`` and `` web `` are
+    the web channel); a missing channel is reported as ``unknown``.  Each
+    request_id counts once; lines without a depot are dropped."""
+    lines = requests.select(
+        "request_id",
+        strip("location_id").alias("location_id"),
+        F.coalesce(F.lower(strip("channel")), F.lit("unknown")).alias("channel"),
+        "quantity",
+    ).filter(F.col("location_id").isNotNull())
+    once = lines.distinct()
+    out = once.groupBy("location_id", "channel").agg(
+        F.count(F.lit(1)).alias("request_lines"),
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("long").alias("units"),
+    )
+    total = Window.partitionBy("location_id")
+    return out.withColumn("line_share", F.col("request_lines") / F.sum("request_lines").over(total)).orderBy(
+        "location_id", "channel"
+    )

@@ -341,6 +341,13 @@ def top_category_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return dem.top_category_locations(i.fact, i.equipment, i.locations)
 
 
+def demand_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per SKU and depot: units in the delivered weekly demand against units in
+    the request-log panel."""
+    i = Inputs(spark, source_dir)
+    return dem.source_reconciliation(i.fact, i.panel)
+
+
 def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return rq.approx_demand_quantiles(i.fact, i.equipment)
@@ -403,6 +410,11 @@ def approx_distinct_skus_requested(spark: SparkSession, source_dir: str) -> Data
     return rq.approx_distinct_skus_requested(Inputs(spark, source_dir).raw("rental_requests"))
 
 
+def request_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request lines, units and line share per depot and ordering channel."""
+    return rq.channel_mix(Inputs(spark, source_dir).raw("rental_requests"))
+
+
 # ---------------------------------------------------------------- forecasting
 
 
@@ -500,6 +512,11 @@ def average_forecast_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.average_forecast_demand(_holdout(Inputs(spark, source_dir)))
 
 
+def forecast_error_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Naive and moving-average MAE and WAPE per holdout week."""
+    return ev.error_by_week(_holdout(Inputs(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- forest
 
 _FORESTS: dict[tuple, tuple] = {}
