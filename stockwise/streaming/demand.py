@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwise.config import PANEL_KEY
 from stockwise.operators.cleaning import FACT_COLUMNS, add_calendar, normalize_demand_lines
 from stockwise.sources.raw import read_raw_stream
+from stockwise.streaming.merge import merge_by_key
 
 
 def _valid() -> F.Column:
@@ -30,8 +31,9 @@ def upsert_demand_stream(
     exactly-once file sink) and never become a stored row.  Valid lines feed
     a stateful ``min(struct(line_no, ...))`` per key, the upsert rule itself:
     an earlier line replaces the stored one, a later one changes nothing, and
-    replaying a line is a no-op.  Each micro-batch publishes the state as the
-    clean fact."""
+    replaying a line is a no-op.  Each micro-batch emits the keys whose stored
+    line changed (update mode) and merges them into the clean fact,
+    partitioned by week, rewriting only the weeks it touched."""
     lines = normalize_demand_lines(read_raw_stream(spark, source_dir, "demand_weekly", max_files_per_trigger))
 
     bad = lines.filter(~F.coalesce(_valid(), F.lit(False)))
@@ -50,10 +52,10 @@ def upsert_demand_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PANEL_KEY, *[F.col(f"best.{c}").alias(c) for c in others])
-        add_calendar(rows).select(*FACT_COLUMNS).write.mode("overwrite").parquet(table_dir)
+        merge_by_key(add_calendar(rows).select(*FACT_COLUMNS), table_dir, PANEL_KEY)
 
     upsert = (
-        best.writeStream.outputMode("complete")
+        best.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_dir}/upsert")
         .trigger(availableNow=True)
@@ -61,4 +63,4 @@ def upsert_demand_stream(
     )
     quarantine.awaitTermination()
     upsert.awaitTermination()
-    return spark.read.parquet(table_dir)
+    return spark.read.parquet(table_dir).select(*FACT_COLUMNS)

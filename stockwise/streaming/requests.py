@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwise.config import LATE_AFTER_DAYS
 from stockwise.functions import days_after, strip, utc_week_start
 from stockwise.sources.raw import read_raw_stream
+from stockwise.streaming.merge import merge_by_key
 
 
 def land_request_log(
@@ -58,9 +59,10 @@ def stream_weekly_units(
     """Weekly units and request lines per (sku, location, week) from the log.
 
     On-time lines are de-duplicated on request_id in the state store, then
-    summed in a stateful aggregate.  Each micro-batch rewrites the result
-    table from the aggregate state, so a replayed batch after a restart
-    writes the same table again instead of adding to it."""
+    summed in a stateful aggregate.  Each micro-batch emits only the weeks'
+    totals it changed (update mode) and merges them by key into the result
+    table, partitioned by week; a replayed batch after a restart replaces the
+    same rows again instead of adding to them."""
     lines = on_time_request_lines(read_raw_stream(spark, source_dir, "rental_requests", max_files_per_trigger))
     totals = (
         lines.dropDuplicates(["request_id"])
@@ -72,14 +74,14 @@ def stream_weekly_units(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        merge_by_key(batch, table_dir, ("sku_id", "location_id", "week_start_date"))
 
     query = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_dir)
+    return spark.read.parquet(table_dir).select("sku_id", "location_id", "week_start_date", "units", "request_lines")
