@@ -20,21 +20,27 @@ def merge_by_key(changes: DataFrame, table_dir: str, key: Sequence[str], partiti
     gives the same table, because the merge replaces rather than adds.
     """
     spark = changes.sparkSession
-    changes = stage(changes, "stream-batch")
-    touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
-    if not touched:
-        return
+    changes = changes.persist()
     try:
-        current = spark.read.parquet(table_dir).filter(F.col(partition_col).isin(touched))
-        kept = current.join(changes.select(*key), list(key), "left_anti").select(*changes.columns)
-        merged = stage(kept.unionByName(changes), "stream-merge")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        merged = changes
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_dir)
-    )
+        touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        try:
+            current = spark.read.parquet(table_dir).filter(F.col(partition_col).isin(touched))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            merged = changes
+        else:
+            kept = current.join(changes.select(*key), list(key), "left_anti").select(*changes.columns)
+            # Staged because the touched partitions are read and replaced by the same write.
+            merged = stage(kept.unionByName(changes), "stream-merge")
+        (
+            merged.hint("rebalance", partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(table_dir)
+        )
+    finally:
+        changes.unpersist()
