@@ -669,7 +669,10 @@ def dashboard_export(spark: SparkSession, source_dir: str) -> DataFrame:
     table; NULL is an empty field and dates are ISO."""
     for file_name, (query, _) in EXPORTS.items():
         out = query(spark, source_dir)
-        overwrite(out, f"{export_dir(spark, source_dir)}/{file_name}", "csv", header="true", nullValue="", emptyValue="")
+        overwrite(
+            out, f"{export_dir(spark, source_dir)}/{file_name}", "csv",
+            header="true", nullValue="", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        )
     parts = [
         read_export(spark, source_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("file_name"), "row_count")
         for name in EXPORTS

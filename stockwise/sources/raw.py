@@ -5,22 +5,73 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from stockwise.sources.schemas import RAW_SCHEMAS
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
 
-def raw_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+# Field values read as missing from CSV deliveries, besides the empty field.
+CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "None", "nan", "NaN")
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def _is_local_csv(source_dir: str, name: str) -> bool:
+    return "://" not in source_dir and not os.path.exists(raw_path(source_dir, name)) and os.path.exists(raw_path(source_dir, name, "csv"))
+
+
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Scan one raw table.  The explicit schema keeps types stable and lets
-    Catalyst prune columns and push filters into the Parquet reader."""
+    Catalyst prune columns and push filters into the Parquet reader.
+
+    ``fmt`` is "parquet" or "csv"; by default a local folder is read as CSV
+    when it holds ``<name>.csv`` and no ``<name>.parquet``."""
+    if fmt is None:
+        fmt = "csv" if _is_local_csv(source_dir, name) else "parquet"
+    if fmt == "csv":
+        return read_raw_csv(spark, raw_path(source_dir, name, "csv"), name)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
 
 
+def read_raw_csv(spark: SparkSession, path: str, name: str, null_tokens=CSV_NULL_TOKENS) -> DataFrame:
+    """Read a headed CSV delivery of a raw table with its fixed schema.
+
+    Every field is read as text first, so that any of ``null_tokens`` becomes
+    NULL, then cast to the table's types; a value that does not parse stops the
+    job (``FAILFAST``-style) instead of turning silently into NULL.  Timestamps
+    without an offset are read as UTC.
+    """
+    schema = RAW_SCHEMAS[name]
+    text = (
+        spark.read.option("header", True)
+        .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .schema(StructType([StructField(f.name, StringType(), True) for f in schema.fields]))
+        .csv(path)
+    )
+    cols = []
+    for f in schema.fields:
+        raw = F.when(F.col(f.name).isin(*null_tokens) | F.col(f.name).isNull(), F.lit(None)).otherwise(F.col(f.name))
+        if isinstance(f.dataType, StringType):
+            cols.append(raw.alias(f.name))
+            continue
+        if isinstance(f.dataType, TimestampType):
+            parsed = F.try_to_timestamp(raw)
+        else:
+            parsed = raw.try_cast(f.dataType)
+        bad = raw.isNotNull() & parsed.isNull()
+        cols.append(
+            F.when(bad, F.raise_error(F.concat(F.lit(f"{name}.{f.name}: cannot parse "), raw))).otherwise(parsed).cast(f.dataType).alias(f.name)
+        )
+    return text.select(*cols)
+
+
 def read_raw_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table as a file stream with the same fixed schema.
 
