@@ -15,9 +15,10 @@ from stockwise.functions import days_after, strip, utc_week_start
 
 
 def late_request_report(requests: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    # Copies of a request agree on every column: a hash DISTINCT de-duplicates.
     lines = requests.select(
         "request_id", utc_week_start("requested_at").alias("week_start_date"), "received_at", "quantity"
-    ).dropDuplicates(["request_id"])
+    ).distinct()
     deadline = days_after("week_start_date", late_after_days)
     late = F.col("received_at") >= deadline
     out = lines.groupBy("week_start_date").agg(
@@ -39,7 +40,7 @@ def approx_distinct_skus_requested(requests: DataFrame, rsd: float = 0.01) -> Da
         strip("location_id").alias("location_id"),
         utc_week_start("requested_at").alias("week_start_date"),
     ).filter(F.col("location_id").isNotNull())
-    once = lines.dropDuplicates(["request_id"])
+    once = lines.distinct()
     return once.groupBy("location_id", "week_start_date").agg(
         F.count(F.lit(1)).alias("request_lines"),
         F.approx_count_distinct("sku_id", rsd).alias("distinct_skus"),

@@ -820,24 +820,32 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+def _stream_root(spark: SparkSession, source_dir: str) -> str:
+    """Stream tables and checkpoints, per library version: a checkpoint holds
+    operator state in the layout of the code that wrote it."""
+    from stockwise import __version__
+
+    return table_path(spark, source_dir, f"stream/v{__version__}")
+
+
 def request_log_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockwise.streaming.requests import land_request_log
 
-    base = table_path(spark, source_dir, "stream")
+    base = _stream_root(spark, source_dir)
     return land_request_log(spark, source_dir, f"{base}/request_log", f"{base}/_checkpoints/request_log")
 
 
 def request_stream_weekly_units(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockwise.streaming.requests import stream_weekly_units
 
-    base = table_path(spark, source_dir, "stream")
+    base = _stream_root(spark, source_dir)
     return stream_weekly_units(spark, source_dir, f"{base}/weekly_request_units", f"{base}/_checkpoints/weekly_request_units")
 
 
 def demand_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockwise.streaming.demand import upsert_demand_stream
 
-    base = table_path(spark, source_dir, "stream")
+    base = _stream_root(spark, source_dir)
     return upsert_demand_stream(
         spark, source_dir, f"{base}/fact_demand_weekly", f"{base}/demand_quarantine", f"{base}/_checkpoints/demand"
     )

@@ -86,3 +86,14 @@ def test_reorder_priority_order(spark):
     cols = "sku_id string, equipment_name string, location_id string, on_hand_qty long, avg_weekly_forecast_demand double, lead_time_demand double, safety_stock double, reorder_point double, risk_status string, reorder_qty_recommended long"
     out = [r.sku_id for r in inv.reorder_priority(spark.createDataFrame(rows, cols)).collect()]
     assert out == ["D", "C", "B", "A", "E"]
+
+
+def test_tier_counts_sum_to_snapshot(spark, sf0001, scratch):
+    from stockwise.plans import jobs
+
+    recs = jobs.inventory_recommendations(spark, sf0001)
+    kpi = jobs.dashboard_kpi_summary(spark, sf0001).collect()
+    tiers = sum(r.critical_count + r.reorder_now_count + r.ok_count for r in kpi)
+    assert tiers == recs.filter(F.col("risk_status").isNotNull()).count()
+    assert recs.count() == jobs.clean_stock_snapshot(spark, sf0001).count()
+    assert recs.filter((F.col("risk_status") == "OK") & (F.col("reorder_qty_recommended") != 0)).count() == 0
