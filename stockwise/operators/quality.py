@@ -21,6 +21,7 @@ from stockwise.config import (
     SEASONS,
 )
 from stockwise.functions import is_monday, round_half_even, season_of, strip
+from stockwise.operators.quantiles import exact_quantiles
 
 # Key of each raw table, for duplicate checks.
 RAW_KEYS = {
@@ -238,23 +239,21 @@ DESCRIBED_COLUMNS = (
 
 def describe_numeric(tables: dict[str, DataFrame], columns=DESCRIBED_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column,
-    rounded to 2 places with halves to even.  Exact ``percentile`` keeps one
-    counter per distinct value, which suits counts and prices."""
+    rounded to 2 places with halves to even.  Quartiles are exact and come
+    from :func:`exact_quantiles`, which never gathers a column in one task."""
     frames = []
     for table, col in columns:
         x = F.col(col).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
+        q25, q50, q75 = exact_quantiles(tables[table], col, [0.25, 0.5, 0.75])
         stats = tables[table].agg(
             F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max"),
+            F.min(x).alias("min"), F.max(x).alias("max"),
         )
         frames.append(
             stats.select(
                 F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "n",
                 *[round_half_even(F.col(c)).alias(c) for c in ("mean", "std", "min")],
-                round_half_even(F.col("q")[0]).alias("q25"),
-                round_half_even(F.col("q")[1]).alias("q50"),
-                round_half_even(F.col("q")[2]).alias("q75"),
+                *[round_half_even(F.lit(v).cast("double")).alias(name) for name, v in (("q25", q25), ("q50", q50), ("q75", q75))],
                 round_half_even(F.col("max")).alias("max"),
             )
         )

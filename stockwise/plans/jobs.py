@@ -8,6 +8,7 @@ checkpoint folder and check them first, so a refused run replaces nothing.
 
 from __future__ import annotations
 
+import threading
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -520,6 +521,7 @@ def forecast_error_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- forest
 
 _FORESTS: dict[tuple, tuple] = {}
+_FOREST_LOCK = threading.Lock()
 
 
 def _forest_run(spark: SparkSession, source_dir: str, params: ForestParams = ForestParams()):
@@ -527,10 +529,16 @@ def _forest_run(spark: SparkSession, source_dir: str, params: ForestParams = For
 
     The feature table is staged to shared storage first: tree growth passes
     over it once per level, and a lost executor re-reads files instead of
-    rebuilding the panel.  Returns (model, features, staged predictions)."""
+    rebuilding the panel.  Concurrent callers wait for one fit rather than
+    training twice.  Returns (model, features, staged predictions)."""
     key = (spark.sparkContext.applicationId, source_dir, params)
-    if key in _FORESTS:
+    with _FOREST_LOCK:
+        if key not in _FORESTS:
+            _FORESTS[key] = _fit_and_score(spark, source_dir, params)
         return _FORESTS[key]
+
+
+def _fit_and_score(spark: SparkSession, source_dir: str, params: ForestParams):
     i = Inputs(spark, source_dir)
     table, features = fe.feature_table(i.panel, i.equipment, cutoff=i.cutoff)
     cols = [*PANEL_KEY, "split", "units_requested", "naive_forecast", "ma4_forecast", *features]
@@ -546,8 +554,7 @@ def _forest_run(spark: SparkSession, source_dir: str, params: ForestParams = For
         F.greatest(F.col("rf_forecast"), F.lit(0.0)).alias("rf_forecast"),
     )
     preds = stage(preds, "predictions")
-    _FORESTS[key] = (model, features, preds)
-    return _FORESTS[key]
+    return model, features, preds
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
