@@ -28,19 +28,3 @@ def guarded(col: str, ok: Column, message: str) -> Column:
     data a cleaning job would refuse, without a separate pass.
     """
     return F.when(F.coalesce(ok, F.lit(False)), F.col(col)).otherwise(F.raise_error(F.lit(message))).alias(col)
-
-
-def count_rows(df: DataFrame) -> int:
-    return int(df.count())
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows;
-    beyond that, leave the join strategy to the optimizer (shuffle join)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def label_table(spark, values: Sequence[tuple], schema: str) -> DataFrame:
-    """A small literal table (a label list or a bin spine), safe to broadcast."""
-    return F.broadcast(spark.createDataFrame(list(values), schema))

@@ -74,12 +74,6 @@ def violations(df: DataFrame, checks: dict[str, object]) -> dict[str, int]:
     return {name: int(row[name]) for name in checks}
 
 
-def require(df: DataFrame, checks: dict[str, object], what: str) -> None:
-    bad = {k: v for k, v in violations(df, checks).items() if v}
-    if bad:
-        raise DataCheckError(f"{what}: rows failing checks {bad}")
-
-
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
     writer = df.write.mode("overwrite").format(fmt)
     for k, v in options.items():

@@ -42,7 +42,6 @@ def test_conditional_nulls_and_duplicates(spark):
     cal = spark.createDataFrame([("L", d, 1, None, None)], "location_id string, week_start_date date, production_count long, production_type string, production_size string")
     v = {r.table_name: r.violations for r in qc.conditional_null_check(df, cal).collect()}
     assert v == {"demand_weekly": 2, "production_calendar": 1}
-    qc.RAW_KEYS.setdefault("demand_weekly", ("sku_id", "location_id", "week_start_date"))
     dup = qc.duplicate_row_count({"demand_weekly": df}).first()
     assert (dup.duplicate_rows, dup.duplicate_keys) == (1, 2)
     keys = qc.duplicate_demand_keys(df).collect()
