@@ -56,3 +56,40 @@ def test_weekly_units_do_not_depend_on_arrival_order(spark, sf0001):
     batch = weekly_request_units(read_raw(spark, sf0001, "rental_requests"))
     joined = fwd.join(batch, ["sku_id", "location_id", "week_start_date"])
     assert joined.filter("units > units_requested").count() == 0
+
+
+def _split_into(source_dir: str, name: str, parts: int) -> tuple[str, list]:
+    """Slices of a raw table and an empty stream folder to feed them into."""
+    root = tempfile.mkdtemp(prefix="stockwise-stream-src-")
+    os.makedirs(os.path.join(root, f"{name}.parquet"))
+    table = pq.read_table(raw_path(source_dir, name))
+    step = -(-table.num_rows // parts)
+    return root, [table.slice(i * step, step) for i in range(parts)]
+
+
+def _deliver(root: str, name: str, slices, start: int) -> None:
+    for i, piece in enumerate(slices, start):
+        pq.write_table(piece, os.path.join(root, f"{name}.parquet", f"part-{i:03d}.parquet"))
+
+
+def test_upsert_resumes_after_stop_with_new_files(spark, sf0001):
+    root, slices = _split_into(sf0001, "demand_weekly", 4)
+    out = tempfile.mkdtemp(prefix="stockwise-stream-out-")
+    args = (spark, root, f"{out}/fact", f"{out}/quarantine", f"{out}/ckpt")
+    _deliver(root, "demand_weekly", slices[:2], 0)
+    upsert_demand_stream(*args, max_files_per_trigger=1)
+    _deliver(root, "demand_weekly", slices[2:], 2)
+    final = upsert_demand_stream(*args, max_files_per_trigger=1)
+    expected = clean_demand(read_raw(spark, sf0001, "demand_weekly"))
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
+def test_weekly_units_resume_without_double_counting(spark, sf0001):
+    root, slices = _split_into(sf0001, "rental_requests", 3)
+    out = tempfile.mkdtemp(prefix="stockwise-stream-out-")
+    _deliver(root, "rental_requests", slices[:1], 0)
+    stream_weekly_units(spark, root, f"{out}/w", f"{out}/c", 1)
+    _deliver(root, "rental_requests", slices[1:], 1)
+    resumed = stream_weekly_units(spark, root, f"{out}/w", f"{out}/c", 1)
+    once = stream_weekly_units(spark, split_table(sf0001, "rental_requests", 3), f"{out}/w2", f"{out}/c2", None)
+    assert resumed.exceptAll(once).count() == 0 and once.exceptAll(resumed).count() == 0
