@@ -9,6 +9,7 @@ checkpoint folder and check them first, so a refused run replaces nothing.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -263,17 +264,27 @@ def clean_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_and_write(spark, source_dir, "stock_snapshot")
 
 
+def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
+    """Run independent Spark jobs from several threads; Spark schedules them
+    side by side, so small tables do not wait for each other."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, tuple[DataFrame, int]]:
     """Run all four cleaners and their checks; write the four tables only when
     every check passed.  Returns (written table, rows) by raw name."""
     i = Inputs(spark, source_dir)
-    staged = {name: _staged_clean(i, name) for name in CLEANERS}
-    out = {}
-    for name, (df, rows) in staged.items():
+    staged = _in_parallel({name: (lambda n=name: _staged_clean(i, n)) for name in CLEANERS})
+
+    def publish(name: str):
+        df, rows = staged[name]
         path = table_path(spark, source_dir, CLEANERS[name][0])
         overwrite(df, path)
-        out[name] = (spark.read.parquet(path), rows)
-    return out
+        return spark.read.parquet(path), rows
+
+    return _in_parallel({name: (lambda n=name: publish(n)) for name in CLEANERS})
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -674,12 +685,14 @@ def dashboard_export(spark: SparkSession, source_dir: str) -> DataFrame:
     earlier exports.  Each export is a folder of part files in query order
     (a sorted range-partitioned write), so no single task holds a whole
     table; NULL is an empty field and dates are ISO."""
-    for file_name, (query, _) in EXPORTS.items():
-        out = query(spark, source_dir)
+    def export(file_name: str) -> None:
+        out = EXPORTS[file_name][0](spark, source_dir)
         overwrite(
             out, f"{export_dir(spark, source_dir)}/{file_name}", "csv",
             header="true", nullValue="", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
         )
+
+    _in_parallel({name: (lambda n=name: export(n)) for name in EXPORTS})
     parts = [
         read_export(spark, source_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("file_name"), "row_count")
         for name in EXPORTS
