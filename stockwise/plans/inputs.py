@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from stockwise.config import HOLDOUT_WEEKS
 from stockwise.operators import evaluate as ev
 from stockwise.operators.features import SplitError
 from stockwise.operators.panel import dense_panel, panel_weeks, week_bounds
-from stockwise.sources.tables import stage
+from stockwise.sources.tables import stage, stage_to_path
 from stockwise.sources.raw import RAW_TABLES, read_raw
 
 CHECKED_RAW = ("equipment_catalog", "rental_locations", "demand_weekly", "stock_snapshot")
@@ -81,5 +83,48 @@ class Inputs:
     @cached_property
     def holdout(self) -> DataFrame:
         """Baseline forecasts of the holdout weeks, staged once and shared by
-        the metrics, the demand rate and the category error."""
-        return stage(ev.holdout(ev.baseline_forecasts(self.panel), cutoff=self.cutoff), "holdout")
+        the metrics, the demand rate and the category error.
+
+        Jobs of the same session over unchanged local inputs share one staged
+        copy (see :func:`shared_stage`)."""
+        return shared_stage(
+            self, "holdout", lambda: ev.holdout(ev.baseline_forecasts(self.panel), cutoff=self.cutoff)
+        )
+
+
+_SHARED: dict[tuple, str] = {}
+_SHARED_LOCK = threading.Lock()
+
+
+def _fingerprint(source_dir: str, names) -> tuple | None:
+    """Size and modification time of every file of the named raw tables, or
+    None when the inputs are not local files (then nothing is shared)."""
+    if "://" in source_dir:
+        return None
+    marks = []
+    for name in names:
+        for fmt in ("parquet", "csv"):
+            path = os.path.join(source_dir, f"{name}.{fmt}")
+            if os.path.isfile(path):
+                st = os.stat(path)
+                marks.append((path, st.st_size, st.st_mtime_ns))
+            elif os.path.isdir(path):
+                for root, _, files in os.walk(path):
+                    for f in sorted(files):
+                        st = os.stat(os.path.join(root, f))
+                        marks.append((os.path.join(root, f), st.st_size, st.st_mtime_ns))
+    return tuple(marks)
+
+
+def shared_stage(inputs: "Inputs", name: str, build) -> DataFrame:
+    """Stage ``build()`` once per session and unchanged inputs, then reuse it."""
+    spark = inputs.spark
+    mark = _fingerprint(inputs.source_dir, RAW_TABLES)
+    if mark is None:
+        return stage(build(), name)
+    key = (spark.sparkContext.applicationId, os.path.abspath(inputs.source_dir), name, mark)
+    with _SHARED_LOCK:
+        if key not in _SHARED:
+            _SHARED[key] = stage_to_path(build(), name)
+        path = _SHARED[key]
+    return spark.read.parquet(path)

@@ -51,6 +51,13 @@ def stage_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/stockwise-stage/{uuid.uuid4().hex}/{name}"
 
 
+def stage_to_path(df: DataFrame, name: str) -> str:
+    """Write ``df`` once to a fresh folder of the shared checkpoint area."""
+    path = stage_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to shared storage and read it back.
 
@@ -58,10 +65,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     recomputing the whole plan) and lets later checks read only the columns
     they need.
     """
-    spark = df.sparkSession
-    path = stage_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(stage_to_path(df, name))
 
 
 def violations(df: DataFrame, checks: dict[str, object]) -> dict[str, int]:
