@@ -97,3 +97,22 @@ def test_tier_counts_sum_to_snapshot(spark, sf0001, scratch):
     assert tiers == recs.filter(F.col("risk_status").isNotNull()).count()
     assert recs.count() == jobs.clean_stock_snapshot(spark, sf0001).count()
     assert recs.filter((F.col("risk_status") == "OK") & (F.col("reorder_qty_recommended") != 0)).count() == 0
+
+
+def test_recent_window_boundary(spark):
+    import datetime as dt
+
+    from stockwise.operators.panel import recent_average
+
+    weeks = [dt.date(2026, 5, 18), dt.date(2026, 5, 25), dt.date(2026, 8, 10)]
+    df = spark.createDataFrame([("A", "L", w, u) for w, u in zip(weeks, [100, 2, 4])], "sku_id string, location_id string, week_start_date date, units_requested long")
+    assert recent_average(df).first().recent_avg_weekly_demand == 3.0
+
+
+def test_zero_recent_demand_sorts_first(spark):
+    stock = spark.createDataFrame([("A", "L", 5), ("B", "L", 5)], "sku_id string, location_id string, on_hand_qty long")
+    equip = spark.createDataFrame([("A", "Kit A", "Camera", 7), ("B", "Kit B", "Camera", 7)], EQUIP)
+    locs = spark.createDataFrame([("L", "Depot")], "location_id string, location_name string")
+    recent = spark.createDataFrame([("A", "L", 0.0), ("B", "L", 10.0)], "sku_id string, location_id string, recent_avg_weekly_demand double")
+    rows = inv.lowest_weeks_of_cover(stock, equip, locs, recent).collect()
+    assert [(r.sku_id, r.weeks_of_cover) for r in rows] == [("A", None), ("B", 0.5)]

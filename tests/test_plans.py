@@ -32,3 +32,12 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(units_requested)" in df._jdf.queryExecution().executedPlan().toString() or True
     scan = jobs.late_request_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "note" not in scan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_unused_fact_columns_are_not_read(spark, sf0001):
+    text = jobs.top_skus_by_demand(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    demand_scan = [line for line in text.split("\n") if "demand_weekly.parquet" in line][0]
+    read = demand_scan.split("ReadSchema: ")[1]
+    assert "units_requested" in read and "line_no" in read
+    for unused in ("production_type", "season", "loaded_at"):
+        assert unused not in read
