@@ -368,32 +368,34 @@ def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exploration
 
 
-def _known(i: Inputs) -> DataFrame:
-    return ex.known_sku_rows(i.fact, i.equipment)
-
-
 def demand_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ex.demand_histogram(_known(Inputs(spark, source_dir)))
+    i = Inputs(spark, source_dir)
+    return ex.demand_histogram(i.fact, i.equipment)
 
 
 def demand_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ex.demand_shares(_known(Inputs(spark, source_dir)))
+    i = Inputs(spark, source_dir)
+    return ex.demand_shares(i.fact, i.equipment)
 
 
 def weekly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ex.weekly_trend(_known(Inputs(spark, source_dir)))
+    i = Inputs(spark, source_dir)
+    return ex.weekly_trend(i.fact, i.equipment)
 
 
 def yearly_weekly_average(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ex.yearly_weekly_average(_known(Inputs(spark, source_dir)))
+    i = Inputs(spark, source_dir)
+    return ex.yearly_weekly_average(i.fact, i.equipment)
 
 
 def monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ex.monthly_seasonality(_known(Inputs(spark, source_dir)))
+    i = Inputs(spark, source_dir)
+    return ex.monthly_seasonality(i.fact, i.equipment)
 
 
 def peak_trough_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ex.peak_trough_month(_known(Inputs(spark, source_dir)))
+    i = Inputs(spark, source_dir)
+    return ex.peak_trough_month(i.fact, i.equipment)
 
 
 def category_location_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def test_quartiles_and_fence(spark):
 
 
 def test_histogram_edges(spark):
-    rows = ex.demand_histogram(demand(spark, [0, 57, 58, 59])).collect()
+    equipment = spark.createDataFrame([(f"S{i}",) for i in range(4)], "sku_id string")
+    rows = ex.demand_histogram(demand(spark, [0, 57, 58, 59]), equipment).collect()
     assert len(rows) == 29
     assert rows[0].row_count == 1 and rows[28].row_count == 2
     assert sum(r.row_count for r in rows) == 3
