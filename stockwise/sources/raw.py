@@ -44,7 +44,7 @@ def read_raw_csv(spark: SparkSession, path: str, name: str, null_tokens=CSV_NULL
     Every field is read as text first, so that any of ``null_tokens`` becomes
     NULL, then cast to the table's types; a value that does not parse stops the
     job (``FAILFAST``-style) instead of turning silently into NULL.  Timestamps
-    without an offset are read as UTC.
+    should carry an offset; without one they are read in the session time zone.
     """
     schema = RAW_SCHEMAS[name]
     text = (
