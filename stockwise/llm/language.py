@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from stockwise.llm.text import bounded_sample
 
 LETTER = re.compile(r"[^\W\d_]")
-#: Texts whose best language is ahead by less than this share of its size are rejected.
-NARROW = 0.002
+#: Texts whose best language is ahead by less than this share of the next one's size are rejected,
+#: if they have enough letters to tell: sizes are whole bytes, so short texts often tie.
+NARROW = 0.001
+ENOUGH = 200
 _PART = 4096
 _LEVEL = 12
 #: Zstandard's shortest match; parts of words that mark a language are as short.
@@ -32,7 +34,7 @@ Dictionaries = tuple[tuple[str, bytes], ...]
 
 def _plain(text: str) -> bytes:
     """Lower-case words between single spaces: case, digits and signs say little about a language."""
-    return " ".join(re.findall(r"[^\W\d_]+", text.lower())).encode("utf-8", "replace")
+    return f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} ".encode("utf-8", "replace")
 
 
 def learn_languages(docs: DataFrame, documents: int = 300, characters: int = 4000, size: int = 64 << 10) -> Dictionaries:
@@ -81,19 +83,21 @@ def identify_languages(docs: DataFrame, learned: Dictionaries) -> DataFrame:
     """(doc_id, lang_pred, score, rejected) for every whole text of docs (doc_id long, text string).
 
     score is the lead over the second language, from 0 to 1. NULL texts and
-    texts without letters are ``und`` with score 0. They and texts with a lead
-    under NARROW are rejected; equal sizes go to the first language by name.
+    texts without letters are ``und`` with score 0. They are rejected, and so
+    are texts of at least ENOUGH characters with a lead under NARROW. Equal
+    sizes go to the first language by name.
     """
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [identify(t, learned) for t in batch["text"]]
+            narrow = [lead < NARROW and len(t or "") >= ENOUGH for t, (_, lead) in zip(batch["text"], found)]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
                     "lang_pred": pd.Series([lang for lang, _ in found], dtype=object),
                     "score": pd.Series([lead for _, lead in found], dtype=float),
-                    "rejected": pd.Series([lang == "und" or lead < NARROW for lang, lead in found], dtype=bool),
+                    "rejected": pd.Series([lang == "und" or close for (lang, _), close in zip(found, narrow)], dtype=bool),
                 }
             )
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import language, packing, simhash, syncmers, token_store
+from stockwise.llm import decontaminate, html_text, language, language_model, packing, simhash, syncmers, token_count, token_store, toxicity
 from stockwise.llm.text import id_remainder
 from stockwise.sources.tables import stage, stage_path
 
@@ -41,12 +41,15 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.with_checksums(token_store.read_tokens(spark, path))
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens; one row for each piece with its place and checksum."""
-    docs = _table(spark, folder, "documents")
+def pack(docs: DataFrame) -> DataFrame:
+    """Encode documents and pack them into sequences; one row for each piece with its place and checksum."""
     pieces = stage(packing.token_pieces(docs, _tokenizer(BYTE_TOKENIZER), BYTE_END, SEQUENCE_TOKENS), "pieces")
-    summed = token_store.with_checksums(pieces)
-    return packing.place_pieces(summed, SEQUENCE_TOKENS)
+    return packing.place_pieces(token_store.with_checksums(pieces), SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens."""
+    return pack(_table(spark, folder, "documents"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +63,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 5) == 0
     learned = language.learn_languages(docs.where(~held_out))
     return language.identify_languages(docs, learned).withColumn("held_out", held_out)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of the documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = id_remainder(F.col("doc_id"), 3) == 1
+    model = toxicity.learn_toxicity(docs.where(~held_out), _table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page with its length."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of the item's words found in order."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of greedy longest-match tokens of every document."""
+    return token_count.count_tokens(_table(spark, folder, "documents"), _tokenizer(BYTE_TOKENIZER))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a language model of nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    return language_model.PitmanYor(docs.where(~held_out)).score(docs).withColumn("held_out", held_out)
