@@ -69,32 +69,44 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(compute, "doc_id long, bits long")
 
 
-def _turned() -> Column:
-    """The fingerprint ``bits`` turned so that block number ``block`` is at the top."""
-    return F.expr(f"shiftleft(bits, {BLOCK_BITS} * block) | shiftrightunsigned(bits, 64 - {BLOCK_BITS} * block)")
+def _bits(place: str) -> Column:
+    """The fingerprint behind a row: ``place`` holds the block's value and which bit was flipped, ``key`` the rest."""
+    flip = f"if({place} % 64 = 0, 0L, shiftleft(1L, {place} % 64 - 1))"
+    turned = f"(shiftleft(cast({place} div 64 AS long), {REST_BITS}) | ((key & {(1 << REST_BITS) - 1}) ^ {flip}))"
+    moved = f"({BLOCK_BITS} * cast(shiftrightunsigned(key, {REST_BITS}) AS int))"
+    return F.expr(f"shiftrightunsigned({turned}, {moved}) | shiftleft({turned}, 64 - {moved})")
 
 
 def close_pairs(distinct: DataFrame) -> DataFrame:
-    """Links (a, b) between distinct fingerprints ``bits`` that connect all those within three bits of each other."""
-    rest = (1 << REST_BITS) - 1
+    """Links (a, b) between distinct fingerprints ``bits`` that connect all those within three bits of each other.
+
+    A shuffled row is a key and one small number, from which the fingerprint is
+    put together again if it meets another.
+    """
+    turned = f"shiftleft(bits, {BLOCK_BITS} * block) | shiftrightunsigned(bits, 64 - {BLOCK_BITS} * block)"
     flips = F.array(*[F.lit(x).cast("long") for x in [0, *(1 << i for i in range(REST_BITS))]])
     rows = (
         distinct.select("bits", F.explode(F.sequence(F.lit(0), F.lit(64 // BLOCK_BITS - 1))).alias("block"))
-        .select("bits", _turned().bitwiseAND(F.lit(rest)).alias("others"), "block")
-        .select("bits", (F.col("others").bitwiseOR(F.expr(f"shiftleft(cast(block AS long), {REST_BITS})"))).alias("own"))
-        .select("bits", "own", F.explode(flips).alias("flip"))
-        .select("bits", F.col("own").bitwiseXOR(F.col("flip")).alias("key"))
+        .select("block", F.expr(turned).alias("turned"))
+        .selectExpr(
+            f"(turned & {(1 << REST_BITS) - 1}) | shiftleft(cast(block AS long), {REST_BITS}) AS own",
+            f"cast(shiftrightunsigned(turned, {REST_BITS}) AS int) * 64 AS value",
+        )
+        .select("own", "value", F.posexplode(flips).alias("flipped", "flip"))
+        .select(F.col("own").bitwiseXOR(F.col("flip")).alias("key"), (F.col("value") + F.col("flipped")).alias("place"))
     )
-    block = F.expr(f"cast(shiftrightunsigned(key, {REST_BITS}) AS int)")
-    by_key = Window.partitionBy("key").orderBy("value", "bits")
+    by_key = Window.partitionBy("key").orderBy("place")
     met = stage(
-        rows.withColumn("block", block)
-        .withColumn("value", F.shiftrightunsigned(_turned(), REST_BITS))
-        .select("key", "bits", "value")
-        .withColumn("before", F.lag(F.struct("bits", "value")).over(by_key))
-        .withColumn("after", F.lead("bits").over(by_key))
+        rows.withColumn("before", F.lag("place").over(by_key))
+        .withColumn("after", F.lead("place").over(by_key))
         .where("before IS NOT NULL OR after IS NOT NULL")
-        .select("key", "bits", "value", F.when(F.col("before.value") == F.col("value"), F.col("before.bits")).alias("before")),
+        .select(
+            "key",
+            F.expr("cast(place div 64 AS long)").alias("value"),
+            (F.col("place") % 64 == 0).alias("own"),
+            _bits("place").alias("bits"),
+            F.when(F.expr("before div 64 = place div 64"), _bits("before")).alias("before"),
+        ),
         "colliding",
     )
     chains = met.where("before IS NOT NULL").select(F.col("bits").alias("a"), F.col("before").alias("b"))
@@ -108,11 +120,7 @@ def close_pairs(distinct: DataFrame) -> DataFrame:
     )
     neighbours = turned.join(heads, ["key", "value"]).select("a", F.col("bits").alias("b"))
 
-    exact = (
-        met.withColumn("block", block)
-        .where(_turned().bitwiseAND(F.lit(rest)) == F.col("key").bitwiseAND(F.lit(rest)))
-        .select("key", "value", "bits")
-    )
+    exact = met.where("own").select("key", "value", "bits")
     shared = exact.join(exact.groupBy("key").count().where("count > 1").select("key"), "key")
     pairs_of_bits = [(1 << i) | (1 << j) for i in range(BLOCK_BITS) for j in range(i)]
     one = shared.withColumn("flip", bit).select("key", F.col("bits").alias("a"), F.expr("value ^ flip").alias("meet"))
