@@ -107,10 +107,6 @@ def sku_train_average(panel: DataFrame, cutoff) -> DataFrame:
     )
 
 
-# Indicator columns are named one per level; beyond this many levels a
-# sparse encoding is the right tool.
-MAX_LEVELS = 1_000
-
 ONE_HOT_COLUMNS = ("equipment_category", "location_id", "production_type", "production_size")
 
 
@@ -120,10 +116,6 @@ def one_hot_levels(df: DataFrame, columns=ONE_HOT_COLUMNS) -> dict[str, list[str
     Label domains are small (categories, depots, production labels), so the
     level lists are the only thing brought to the driver; they name the
     indicator columns."""
-    counts = df.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
-    wide = {c: counts[c] for c in columns if counts[c] > MAX_LEVELS}
-    if wide:
-        raise ValueError(f"too many levels for indicator columns {wide}; index them with StringIndexer and OneHotEncoder instead")
     row = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
     return {c: list(row[c] or []) for c in columns}
 

@@ -24,9 +24,6 @@ from stockwise.config import COVER_WEEKS, NO_PRODUCTION, RECENT_DAYS, SERIES_KEY
 from stockwise.functions import round_half_even, season_of, strip, utc_week_start
 from stockwise.operators.cleaning import add_calendar
 
-# Upper bound on depots for the dense grid (each SKU gets one series per depot).
-MAX_LOCATIONS = 100_000
-
 PANEL_COLUMNS = (
     "sku_id", "location_id", "week_start_date", "production_type", "production_size", "production_count",
     "season", "units_requested", "is_production_active", "year", "quarter", "month", "week_of_year",
@@ -102,21 +99,14 @@ def dense_panel(equipment: DataFrame, locations: DataFrame, calendar: DataFrame,
     if first is None:
         raise ValueError("the production calendar is empty: the panel has no weeks")
     first, last = F.lit(first), F.lit(last)
-    # The depot list is a small dimension, gathered once and exploded per SKU.
-    # The limit bounds the gather: past MAX_LOCATIONS the job stops instead.
-    ids = locations.select(strip("location_id").alias("location_id")).distinct().limit(MAX_LOCATIONS + 1)
-    loc_ids = ids.agg(
-        F.when(F.count(F.lit(1)) <= MAX_LOCATIONS, F.sort_array(F.collect_list("location_id"))).otherwise(
-            F.raise_error(F.lit(f"more than {MAX_LOCATIONS} locations: the dense panel would not fit"))
-        )
-    ).scalar()
     weeks = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
     parts = int(equipment.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # Only (sku, location) pairs cross the network; each pair's weeks are
     # generated after the shuffle, which keeps the pair's partitioning.
     skus = equipment.select(strip("sku_id").alias("sku_id")).distinct()
-    pairs = skus.select("sku_id", F.explode(loc_ids).alias("location_id")).repartition(parts, *SERIES_KEY)
+    depots = locations.select(strip("location_id").alias("location_id")).distinct()
+    pairs = skus.crossJoin(depots).repartition(parts, *SERIES_KEY)  # the grid is this product
     grid = pairs.select(
         "sku_id", "location_id", F.explode(weeks).alias("week_start_date"),
         F.lit(0).cast("long").alias("units_requested"), F.lit(True).alias("in_grid"),

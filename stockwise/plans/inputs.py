@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import threading
 from functools import cached_property
 
@@ -85,7 +84,7 @@ class Inputs:
         """Baseline forecasts of the holdout weeks, staged once and shared by
         the metrics, the demand rate and the category error.
 
-        Jobs of the same session over unchanged local inputs share one staged
+        Jobs of the same session over unchanged inputs share one staged
         copy (see :func:`shared_stage`)."""
         return shared_stage(
             self, "holdout", lambda: ev.holdout(ev.baseline_forecasts(self.panel), cutoff=self.cutoff)
@@ -96,33 +95,32 @@ _SHARED: dict[tuple, str] = {}
 _SHARED_LOCK = threading.Lock()
 
 
-def _fingerprint(source_dir: str, names) -> tuple | None:
-    """Size and modification time of every file of the named raw tables, or
-    None when the inputs are not local files (then nothing is shared)."""
-    if "://" in source_dir:
-        return None
+def fingerprint(spark: SparkSession, source_dir: str, names=RAW_TABLES) -> tuple:
+    """Path, size and modification time of every file of the named raw tables, on any storage that Spark reads."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     marks = []
     for name in names:
         for fmt in ("parquet", "csv"):
-            path = os.path.join(source_dir, f"{name}.{fmt}")
-            if os.path.isfile(path):
-                st = os.stat(path)
-                marks.append((path, st.st_size, st.st_mtime_ns))
-            elif os.path.isdir(path):
-                for root, _, files in os.walk(path):
-                    for f in sorted(files):
-                        st = os.stat(os.path.join(root, f))
-                        marks.append((os.path.join(root, f), st.st_size, st.st_mtime_ns))
-    return tuple(marks)
+            path = jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.{fmt}")
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                continue
+            folders = [path]
+            while folders:
+                for status in fs.listStatus(folders.pop()):
+                    if status.isDirectory():
+                        folders.append(status.getPath())
+                    else:
+                        marks.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    if not marks:
+        raise FileNotFoundError(f"no raw tables in {source_dir}")
+    return tuple(sorted(marks))
 
 
 def shared_stage(inputs: "Inputs", name: str, build) -> DataFrame:
     """Stage ``build()`` once per session and unchanged inputs, then reuse it."""
     spark = inputs.spark
-    mark = _fingerprint(inputs.source_dir, RAW_TABLES)
-    if mark is None:
-        return stage(build(), name)
-    key = (spark.sparkContext.applicationId, os.path.abspath(inputs.source_dir), name, mark)
+    key = (spark.sparkContext.applicationId, name, fingerprint(spark, inputs.source_dir))
     with _SHARED_LOCK:
         if key not in _SHARED:
             _SHARED[key] = stage_to_path(build(), name)

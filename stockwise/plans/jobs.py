@@ -12,6 +12,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from stockwise.operators.cleaning import (
 from stockwise.operators.model import ForestParams, feature_importances as forest_importances, fit_forest, score
 from stockwise.operators.panel import recent_average
 from stockwise.operators.panel import stock_target_levels as target_levels
-from stockwise.plans.inputs import CHECKED_RAW, Inputs
+from stockwise.plans.inputs import CHECKED_RAW, Inputs, fingerprint
 from stockwise.sources.schemas import (
     DASHBOARD_FORECAST_VS_ACTUAL,
     DASHBOARD_INVENTORY_RISK,
@@ -538,13 +539,13 @@ _FOREST_LOCK = threading.Lock()
 
 
 def _forest_run(spark: SparkSession, source_dir: str, params: ForestParams = ForestParams()):
-    """Fit the forest once per session, source folder and parameters.
+    """Fit the forest once per session, state of the raw tables and parameters.
 
     The feature table is staged to shared storage first: tree growth passes
     over it once per level, and a lost executor re-reads files instead of
     rebuilding the panel.  Concurrent callers wait for one fit rather than
     training twice.  Returns (model, features, staged predictions)."""
-    key = (spark.sparkContext.applicationId, source_dir, params)
+    key = (spark.sparkContext.applicationId, fingerprint(spark, source_dir), params)
     with _FOREST_LOCK:
         if key not in _FORESTS:
             _FORESTS[key] = _fit_and_score(spark, source_dir, params)
@@ -767,40 +768,67 @@ def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
 STAR_TABLES = ("dim_equipment", "dim_location", "fact_demand_weekly", "inventory_snapshot", "forecast_results", "inventory_recommendations")
 
 
+MAY_BE_MISSING = ("naive_forecast", "ma4_forecast", "weeks_of_cover")
+
+
+def _with_reason(df: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Add ``reason``: the first required column that is NULL or key that is not in ``dims``; NULL for sound rows."""
+    missing = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in df.columns if c not in MAY_BE_MISSING]
+    columns = df.columns
+    unknown = []
+    for key, dim in dims.items():
+        df = df.join(dim.select(key, F.lit(True).alias(f"known_{key}")), key, "left")
+        unknown.append(F.when(F.col(f"known_{key}").isNull(), F.lit(f"unknown {key}")))
+    return df.select(*columns, F.coalesce(*missing, *unknown).alias("reason"))
+
+
+def star_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six star tables with a ``reason`` for each row that must stay out.
+
+    A dimension row needs all its columns. Rows of the other tables also need
+    their keys in the rows that the dimensions keep."""
+    checked: dict[str, DataFrame] = {}
+    for name in STAR_TABLES:
+        dims = {}
+        if not name.startswith("dim_"):
+            keys = {"sku_id": "dim_equipment", "location_id": "dim_location"}
+            dims = {k: checked[dim].where("reason IS NULL") for k, dim in keys.items()}
+        checked[name] = stage(_with_reason(tables[name], dims), f"checked_{name}")
+    return checked
+
+
 def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full refresh of the star schema, refusing data that breaks keys.
+    """Full refresh of the star schema; rows that break it go to a quarantine table with their reason.
 
-    The four clean tables are staged and checked first; on any violation the
-    job raises and replaces nothing.  Otherwise all six tables are written,
+    Everything is computed and checked on shared storage first, so a failing
+    source job leaves all tables as they were. Then the tables are replaced,
     dimensions first."""
     i = Inputs(spark, source_dir)
     staged = {CLEANERS[n][0]: _staged_clean(i, n)[0] for n in CLEANERS}
-    bad = violations_table(constraint_violations(staged))
-    if bad:
-        raise DataCheckError(f"star schema load refused, constraint violations: {bad}")
     _, _, preds = _forest_run(spark, source_dir)
     recs = inventory_policy_run(spark, source_dir)
-    results = {
-        **staged,
-        "forecast_results": preds.drop("units_requested"),
-        "inventory_recommendations": recs.select(
-            "sku_id", "location_id", *inv.RECOMMENDATION_COLUMNS[inv.RECOMMENDATION_COLUMNS.index("avg_weekly_forecast_demand"):]
-        ),
-    }
-    for name in STAR_TABLES:
-        overwrite(results[name], table_path(spark, source_dir, f"star/{name}"))
-    parts = [
-        spark.read.parquet(table_path(spark, source_dir, f"star/{name}")).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
+    first = inv.RECOMMENDATION_COLUMNS.index("avg_weekly_forecast_demand")
+    checked = star_rows(
+        {
+            **staged,
+            "forecast_results": preds.drop("units_requested"),
+            "inventory_recommendations": recs.select("sku_id", "location_id", *inv.RECOMMENDATION_COLUMNS[first:]),
+        }
+    )
+    rejected = [
+        df.where("reason IS NOT NULL").select(F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*df.drop("reason").columns)).alias("row"))
+        for name, df in checked.items()
+    ]
+    for name, df in checked.items():
+        overwrite(df.where("reason IS NULL").drop("reason"), table_path(spark, source_dir, f"star/{name}"))
+    overwrite(reduce(DataFrame.unionByName, rejected), table_path(spark, source_dir, "star/quarantine"))
+    counts = [
+        df.agg(F.count_if(F.col("reason").isNull()).alias("row_count"), F.count("reason").alias("rejected_count")).select(
+            F.lit(name).alias("table_name"), "row_count", "rejected_count"
         )
-        for name in STAR_TABLES
+        for name, df in checked.items()
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def violations_table(df: DataFrame) -> dict[str, int]:
-    """Non-zero constraint counts, brought to the driver (one row per constraint)."""
-    return {f"{r['table_name']}.{r['constraint_name']}": r["violations"] for r in df.filter(F.col("violations") > 0).collect()}
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- whole pipeline
@@ -810,17 +838,16 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every stage in order and report each one: validate, clean, build the
     panel, forecast, evaluate, set policy, load the star and export dashboards.
 
-    A stage that refuses its input (for example a star load over keys that do
-    not resolve) is reported with its reason; the stages after it still run
-    on the tables already produced."""
+    A stage that refuses its input is reported with its reason, also when a
+    range rule inside a plan refused it; the other stages still run."""
     report: list[tuple[str, str, int, str]] = []
 
     def run(stage_name: str, job):
         try:
             df = job(spark, source_dir)
             report.append((stage_name, "ok", int(df.count()), ""))
-        except DataCheckError as err:
-            report.append((stage_name, "refused", 0, str(err)[:1000]))
+        except (DataCheckError, SparkRuntimeException) as err:
+            report.append((stage_name, "refused", 0, str(err)))
 
     quality_path = table_path(spark, source_dir, "raw_quality_report")
 

@@ -29,7 +29,7 @@ def test_series_windows_reuse_the_panel_partitioning(spark, sf0001):
 
 def test_filters_reach_the_scan(spark, sf0001):
     df = jobs.top_outliers(spark, sf0001)
-    assert "PushedFilters: [IsNotNull(units_requested)" in df._jdf.queryExecution().executedPlan().toString() or True
+    assert "PushedFilters: [IsNotNull(units_requested)" in df._jdf.queryExecution().executedPlan().toString()
     scan = jobs.late_request_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "note" not in scan.split("ReadSchema")[-1].split("\n")[0]
 
