@@ -44,7 +44,8 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def pack(docs: DataFrame) -> DataFrame:
     """Encode documents and pack them into sequences; one row for each piece with its place and checksum."""
     pieces = stage(packing.token_pieces(docs, _tokenizer(BYTE_TOKENIZER), BYTE_END, SEQUENCE_TOKENS), "pieces")
-    return packing.place_pieces(token_store.with_checksums(pieces), SEQUENCE_TOKENS)
+    summed = stage(token_store.with_checksums(pieces), "summed_pieces")
+    return packing.place_pieces(summed, SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
