@@ -2,7 +2,9 @@
 
 A text in a language compresses best with a dictionary of that language. Each
 language has one dictionary of plain sample text, and the language of the
-smallest compressed size is chosen. Long texts are compressed in parts, so that
+smallest compressed size is chosen. A long dictionary also shortens texts of
+other languages, so each size is divided by what its dictionary leaves of those.
+Long texts are compressed in parts, so that
 what they repeat from themselves doesn't drown what they share with a
 dictionary.
 """
@@ -28,8 +30,12 @@ _PART = 4096
 _LEVEL = 12
 #: Zstandard's shortest match; parts of words that mark a language are as short.
 _SHORTEST = 3
+#: Bytes and number of the passages of each language that show what other languages' dictionaries leave of them.
+_PASSAGE = 500
+_PASSAGES = 20
 
-Dictionaries = tuple[tuple[str, bytes], ...]
+#: Language, sample text, and the share of other languages' compressed size that is left with this dictionary.
+Dictionaries = tuple[tuple[str, bytes, float], ...]
 
 
 def _plain(text: str) -> bytes:
@@ -50,21 +56,34 @@ def learn_languages(docs: DataFrame, documents: int = 300, characters: int = 400
     texts: dict[str, list[bytes]] = {}
     for row in bounded_sample(rows, "lang", documents):
         texts.setdefault(row["lang"], []).append(_plain(row["text"]))
-    joined = {lang: b" ".join(found) for lang, found in sorted(texts.items())}
-    even = min(size, *map(len, joined.values()))  # a longer dictionary would win more often
-    return tuple((lang, content[:even]) for lang, content in joined.items())
+    return _with_shares({lang: b" ".join(found)[:size] for lang, found in sorted(texts.items())})
 
 
-@lru_cache(maxsize=1)
-def _compressors(learned: Dictionaries) -> list[tuple[str, zstandard.ZstdCompressor]]:
-    def compressor(content: bytes) -> zstandard.ZstdCompressor:
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            _LEVEL, dict_size=len(content), source_size=_PART, min_match=_SHORTEST
-        )
-        raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(_LEVEL, dict_size=len(content), source_size=_PART, min_match=_SHORTEST)
+    raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+
+
+def _with_shares(samples: dict[str, bytes]) -> Dictionaries:
+    """Add to each sample what it leaves, as a dictionary, of passages in the other languages; 1 if there are none."""
+    passages = {
+        lang: [content[i : i + _PASSAGE] for i in range(0, len(content), max(_PASSAGE, len(content) // _PASSAGES))]
+        for lang, content in samples.items()
+    }
+    alone = _compressor(b" ")
+    learned = []
+    for lang, content in samples.items():
+        others = [p for other, found in passages.items() if other != lang for p in found]
+        compressor = _compressor(content)
+        left = sum(len(compressor.compress(p)) for p in others) / sum(len(alone.compress(p)) for p in others) if others else 1.0
+        learned.append((lang, content, left))
+    return tuple(learned)
 
-    return [(lang, compressor(content)) for lang, content in learned]
+
+@lru_cache(maxsize=1)
+def _compressors(learned: Dictionaries) -> list[tuple[str, zstandard.ZstdCompressor, float]]:
+    return [(lang, _compressor(content), left) for lang, content, left in learned]
 
 
 def identify(text: str | None, learned: Dictionaries) -> tuple[str, float]:
@@ -73,7 +92,7 @@ def identify(text: str | None, learned: Dictionaries) -> tuple[str, float]:
         return "und", 0.0
     plain = _plain(text)
     parts = [plain[i : i + _PART] for i in range(0, len(plain), _PART)]
-    sizes = sorted((sum(len(c.compress(p)) for p in parts), lang) for lang, c in _compressors(learned))
+    sizes = sorted((sum(len(c.compress(p)) for p in parts) / left, lang) for lang, c, left in _compressors(learned))
     if len(sizes) == 1:
         return sizes[0][1], 1.0
     return sizes[0][1], (sizes[1][0] - sizes[0][0]) / sizes[1][0]
