@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from stockwise.llm.text import bounded_sample
 
 LETTER = re.compile(r"[^\W\d_]")
-#: Texts whose best language is ahead by less than this share of the next one's size are rejected,
-#: if they have enough letters to tell: sizes are whole bytes, so short texts often tie.
-NARROW = 0.001
-ENOUGH = 200
+#: Texts whose best language is ahead by less than this share of the next one's size are rejected, if they have
+#: ENOUGH characters to tell. Texts in a language that wasn't learned are seldom ahead by more, others seldom by less.
+NARROW = 0.08
+ENOUGH = 40
 _PART = 4096
 _LEVEL = 12
 #: Zstandard's shortest match; parts of words that mark a language are as short.
