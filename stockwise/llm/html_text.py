@@ -2,7 +2,9 @@
 
 A page is cut into blocks of text at block-level tags. The first pass decides
 what it can: blocks of menus, adverts, forms, comments and the like, and blocks
-made of links, are furniture; long blocks with many stop words are text. The
+made of links, are furniture; long blocks with many stop words are text. Where a
+page's long blocks have hardly any stop words, its language has no list, and all
+of them are text. The
 second pass gives each undecided block the label of the nearest decided ones in
 the same part of the page, so a short heading follows its article and a short
 notice its sidebar.
@@ -54,6 +56,8 @@ SHORT = 70
 LINKED = 0.5
 #: Share of stop words from which a long block is text.
 STOPPED = 0.15
+#: Share of stop words in all long blocks of a page under which its language has no list.
+UNLISTED = 0.03
 
 
 @dataclass
@@ -136,13 +140,17 @@ def blocks(html: str) -> list[Block]:
 
 def classify(page: list[Block]) -> None:
     """Set ``keep`` of every block: first by its own features, then by its decided neighbours."""
+    long: list[tuple[Block, int, int]] = []  # with the numbers of stop words and words
     for block in page:
         if block.furniture or block.linked >= LINKED * len(block.text):
             block.keep = False
         elif len(block.text) >= SHORT:
             words = _WORD.findall(block.text.lower())
-            if sum(w in STOP_WORDS for w in words) >= STOPPED * len(words):
-                block.keep = True
+            long.append((block, sum(w in STOP_WORDS for w in words), len(words)))
+    unlisted = sum(stops for _, stops, _ in long) < UNLISTED * sum(words for *_, words in long)
+    for block, stops, words in long:
+        if unlisted or stops >= STOPPED * words:
+            block.keep = True
     near: list[list[tuple[int, bool] | None]] = []
     for order in (range(len(page)), range(len(page) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}
