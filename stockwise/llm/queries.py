@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontaminate, html_text, language, language_model, packing, simhash, syncmers, token_count, token_store, toxicity
+from stockwise.llm import decontaminate, html_text, language, language_model, packing, repeats, simhash, syncmers, token_count, token_store, toxicity
 from stockwise.llm.text import id_remainder
 from stockwise.sources.tables import stage, stage_path
 
@@ -95,3 +95,15 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = id_remainder(F.col("doc_id"), 10) == 0
     return language_model.PitmanYor(docs.where(~held_out)).score(docs).withColumn("held_out", held_out)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document, what goes because it stands elsewhere already, and a digest of what is left."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
