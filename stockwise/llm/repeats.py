@@ -40,7 +40,7 @@ WINDOW = 100
 #: Length in bytes of the string whose hash triggers phrases.
 GRAM = 24
 #: Bytes of text that a worker parses or sorts at once.
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 #: Different phrases of one trigger in a block from which the trigger is dealt to SHARDS tasks.
 MANY, SHARDS = 16, 4096
 _PLACE = np.uint64((1 << 24) - 1)
