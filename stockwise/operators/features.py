@@ -113,9 +113,9 @@ ONE_HOT_COLUMNS = ("equipment_category", "location_id", "production_type", "prod
 def one_hot_levels(df: DataFrame, columns=ONE_HOT_COLUMNS) -> dict[str, list[str]]:
     """Sorted distinct levels of each categorical column.
 
-    Label domains are small (categories, depots, production labels), so the
-    level lists are the only thing brought to the driver; they name the
-    indicator columns."""
+    The lists name the columns of a wide table, so they come to the driver:
+    give this the dimension tables, not the panel.  The forest doesn't need
+    them (see :func:`stockwise.operators.model.encode_features`)."""
     row = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
     return {c: list(row[c] or []) for c in columns}
 
@@ -148,11 +148,9 @@ BASE_FEATURES = (
 )
 
 
-def feature_table(panel: DataFrame, equipment: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS, cutoff=None):
-    """Model-ready rows: baselines, lags, rolling std, SKU train mean, calendar
-    parts, activity flag and indicators, with a ``split`` column; rows missing
-    a feature are dropped.  Returns (frame, feature column names)."""
-    cutoff = cutoff if cutoff is not None else cutoff_week(panel, holdout_weeks)
+def feature_rows(panel: DataFrame, equipment: DataFrame, cutoff) -> DataFrame:
+    """Panel rows with baselines, lags, rolling std, SKU train mean, category,
+    calendar parts, activity flag and the ``split`` side."""
     series = add_lag_features(add_baselines(panel))
     cats = equipment.select("sku_id", "equipment_category")
     joined = (
@@ -160,8 +158,11 @@ def feature_table(panel: DataFrame, equipment: DataFrame, holdout_weeks: int = H
         .join(sku_train_average(panel, cutoff), "sku_id", "left")
         .withColumn("is_production_active", F.col("is_production_active").cast("int"))
     )
-    joined = with_split(joined, cutoff)
-    levels = one_hot_levels(joined)
-    with_dummies = add_one_hot(joined, levels)
+    return with_split(joined, cutoff)
+
+
+def feature_table(rows: DataFrame, levels: dict[str, list[str]]):
+    """:func:`feature_rows` with one indicator column per level; rows missing a
+    feature are dropped.  Returns (frame, feature column names)."""
     features = list(BASE_FEATURES) + list(indicator_names(levels).values())
-    return with_dummies.dropna(subset=features), features
+    return add_one_hot(rows, levels).dropna(subset=features), features

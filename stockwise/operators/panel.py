@@ -1,13 +1,12 @@
 """Dense weekly panel: every catalogue SKU at every location every week.
 
 Lags and rolling features count rows, so they are right only on a panel
-without gaps.  The panel is built without a join against the grid:
+without gaps.  The panel is the product of SKUs, depots and weeks:
 
 1. the request log is de-duplicated on request_id and summed per
    (sku, location, week), with a map-side partial aggregate so a hot SKU or
    depot never lands whole in one task;
-2. the grid is generated per SKU by exploding the location list and the
-   week sequence (both small, bounded by the calendar), not by a cross join;
+2. every SKU is paired with every depot, because the grid is that product;
 3. only the (sku, location) pairs are shuffled; each pair's weeks are
    generated after the shuffle, and the weekly sums are shuffled with the same
    hash partitioning, so grid rows and sums meet in one aggregate without a
@@ -17,7 +16,7 @@ without gaps.  The panel is built without a join against the grid:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.config import COVER_WEEKS, NO_PRODUCTION, RECENT_DAYS, SERIES_KEY
@@ -142,16 +141,20 @@ def dense_panel(equipment: DataFrame, locations: DataFrame, calendar: DataFrame,
     return add_calendar(with_ctx).select(*PANEL_COLUMNS)
 
 
-def recent_average(df: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Mean units per (sku, location) over weeks strictly after latest - ``days``."""
-    latest = df.agg(F.max("week_start_date")).scalar()
+def recent_average(df: DataFrame, days: int = RECENT_DAYS, latest: Column | None = None) -> DataFrame:
+    """Mean units per (sku, location) over weeks strictly after latest - ``days``.
+
+    Give ``latest``, the last week of ``df``, where it is known without computing ``df`` for it."""
+    latest = df.agg(F.max("week_start_date")).scalar() if latest is None else latest
     recent = df.filter(F.col("week_start_date") > F.date_sub(latest, days))
     return recent.groupBy(*SERIES_KEY).agg(F.avg("units_requested").alias("recent_avg_weekly_demand"))
 
 
-def stock_target_levels(panel: DataFrame, factor: float = 1.0, days: int = RECENT_DAYS, cover_weeks: int = COVER_WEEKS) -> DataFrame:
+def stock_target_levels(
+    panel: DataFrame, factor: float = 1.0, days: int = RECENT_DAYS, cover_weeks: int = COVER_WEEKS, latest: Column | None = None
+) -> DataFrame:
     """Target stock: max(1, round_half_even(recent mean x cover weeks x factor))."""
-    recent = recent_average(panel, days)
+    recent = recent_average(panel, days, latest)
     raw = round_half_even(F.col("recent_avg_weekly_demand") * F.lit(float(cover_weeks)) * F.lit(float(factor)), 0)
     return recent.select(
         *SERIES_KEY, "recent_avg_weekly_demand", F.greatest(F.lit(1.0), raw).cast("long").alias("target_on_hand")

@@ -8,12 +8,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.operators.cleaning import clean_demand, clean_equipment, clean_locations, clean_stock
+from stockwise.operators.cleaning import (
+    clean_demand,
+    clean_equipment,
+    clean_locations,
+    clean_stock,
+    demand_rules,
+    equipment_rules,
+    stock_rules,
+)
 from stockwise.config import HOLDOUT_WEEKS
 from stockwise.operators import evaluate as ev
-from stockwise.operators.features import SplitError
+from stockwise.operators.features import ONE_HOT_COLUMNS, SplitError, one_hot_levels
 from stockwise.operators.panel import dense_panel, panel_weeks, week_bounds
-from stockwise.sources.tables import stage, stage_to_path
+from stockwise.sources.tables import DataCheckError, stage_to_path, violations
 from stockwise.sources.raw import RAW_TABLES, read_raw
 
 CHECKED_RAW = ("equipment_catalog", "rental_locations", "demand_weekly", "stock_snapshot")
@@ -22,8 +30,9 @@ CHECKED_RAW = ("equipment_catalog", "rental_locations", "demand_weekly", "stock_
 class Inputs:
     """Raw tables, clean tables (E, L, F, S) and the dense panel P, built lazily.
 
-    The clean frames carry their range rules inside the plan, so an analytic
-    fails exactly when the cleaning job would refuse the data.
+    A clean frame is only handed out if the cleaning job would accept the table:
+    all its rows are checked once per session and state of the raw table, so an
+    analytic fails on refused data whichever rows and columns it reads.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -36,9 +45,18 @@ class Inputs:
     def raw_tables(self, names=RAW_TABLES) -> dict[str, DataFrame]:
         return {n: self.raw(n) for n in names}
 
+    def _accepted(self, name: str, clean, rules: dict) -> DataFrame:
+        rows = clean(self.raw(name), guard=False)
+        key = (self.spark.sparkContext.applicationId, fingerprint(self.spark, self.source_dir, [name]))
+        if key not in _BROKEN_RULES:
+            _BROKEN_RULES[key] = {rule: n for rule, n in violations(rows, rules).items() if n}
+        if _BROKEN_RULES[key]:
+            raise DataCheckError(f"{name} is refused, rows failing checks: {_BROKEN_RULES[key]}")
+        return rows
+
     @cached_property
     def equipment(self) -> DataFrame:
-        return clean_equipment(self.raw("equipment_catalog"))
+        return self._accepted("equipment_catalog", clean_equipment, equipment_rules())
 
     @cached_property
     def locations(self) -> DataFrame:
@@ -46,11 +64,11 @@ class Inputs:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return clean_demand(self.raw("demand_weekly"))
+        return self._accepted("demand_weekly", clean_demand, demand_rules())
 
     @cached_property
     def stock(self) -> DataFrame:
-        return clean_stock(self.raw("stock_snapshot"))
+        return self._accepted("stock_snapshot", clean_stock, stock_rules())
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -79,6 +97,16 @@ class Inputs:
             raise SplitError(f"time split needs at least {HOLDOUT_WEEKS} distinct weeks, the panel has {len(weeks)}")
         return F.lit(weeks[-HOLDOUT_WEEKS])
 
+    @cached_property
+    def levels(self) -> dict[str, list[str]]:
+        """Levels of the panel's categorical columns.  Depots and production
+        labels are the same for every SKU, so they are read off the panel of a
+        single one."""
+        one_sku, no_requests = self.raw("equipment_catalog").limit(1), self.raw("rental_requests").limit(0)
+        contexts = dense_panel(one_sku, self.raw("rental_locations"), self.raw("production_calendar"), no_requests, self.week_bounds)
+        category, *context = ONE_HOT_COLUMNS
+        return one_hot_levels(self.equipment, [category]) | one_hot_levels(contexts, context)
+
     @cached_property
     def holdout(self) -> DataFrame:
         """Baseline forecasts of the holdout weeks, staged once and shared by
@@ -91,6 +119,7 @@ class Inputs:
         )
 
 
+_BROKEN_RULES: dict[tuple, dict[str, int]] = {}
 _SHARED: dict[tuple, str] = {}
 _SHARED_LOCK = threading.Lock()
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.config import HOLDOUT_WEEKS, PANEL_KEY
+from stockwise.config import FOREST_TREES, PANEL_KEY
+from stockwise.functions import strip
 from stockwise.operators import dashboard as dash
 from stockwise.operators import demand as dem
 from stockwise.operators import evaluate as ev
@@ -34,8 +35,8 @@ from stockwise.operators.cleaning import (
     clean_locations,
     clean_stock,
 )
-from stockwise.operators.model import ForestParams, feature_importances as forest_importances, fit_forest, score
-from stockwise.operators.panel import recent_average
+from stockwise.operators.model import ForestParams, encode_features, feature_importances as forest_importances, fit_forest, score
+from stockwise.operators.panel import panel_weeks, recent_average
 from stockwise.operators.panel import stock_target_levels as target_levels
 from stockwise.plans.inputs import CHECKED_RAW, Inputs, fingerprint
 from stockwise.sources.schemas import (
@@ -43,6 +44,7 @@ from stockwise.sources.schemas import (
     DASHBOARD_INVENTORY_RISK,
     DASHBOARD_KPI_SUMMARY,
 )
+from stockwise.sources.publish import publish, replace, write_version
 from stockwise.sources.tables import DataCheckError, overwrite, stage, table_path, violations
 
 # ---------------------------------------------------------------- checks
@@ -219,34 +221,31 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 CLEANERS = {
-    "equipment_catalog": ("dim_equipment", lambda raw: clean_equipment(raw, guard=False), equipment_rules),
+    "equipment_catalog": ("dim_equipment", partial(clean_equipment, guard=False), equipment_rules),
     "rental_locations": ("dim_location", clean_locations, dict),
-    "demand_weekly": ("fact_demand_weekly", lambda raw: clean_demand(raw, guard=False), demand_rules),
-    "stock_snapshot": ("inventory_snapshot", lambda raw: clean_stock(raw, guard=False), stock_rules),
+    "demand_weekly": ("fact_demand_weekly", partial(clean_demand, guard=False), demand_rules),
+    "stock_snapshot": ("inventory_snapshot", partial(clean_stock, guard=False), stock_rules),
 }
 
 
-def _staged_clean(i: Inputs, raw_name: str) -> tuple[DataFrame, int]:
-    """Clean one raw table into the staging area and check it.
+def _checked_clean(i: Inputs, raw_name: str) -> tuple[str, int]:
+    """Write a new version of one clean table, which readers don't see yet, and check it.
 
-    One aggregate over the staged rows counts them and every rule failure;
-    the job raises before anything is written to the table's location."""
+    One aggregate over the written rows counts them and every rule failure.
+    Returns (folder, rows)."""
     table, cleaner, make_rules = CLEANERS[raw_name]
-    staged = stage(cleaner(i.raw(raw_name)), table)
-    rules = make_rules()
-    counts = violations(staged, {"_rows": F.lit(False), **rules})
+    path = write_version(cleaner(i.raw(raw_name)), i.source_dir, table)
+    counts = violations(i.spark.read.parquet(path), {"_rows": F.lit(False), **make_rules()})
     bad = {k: v for k, v in counts.items() if k != "_rows" and v}
     if bad:
         raise DataCheckError(f"cleaning {raw_name}: rows failing checks {bad}")
-    return staged, counts["_rows"]
+    return path, counts["_rows"]
 
 
 def _clean_and_write(spark: SparkSession, source_dir: str, raw_name: str) -> DataFrame:
-    i = Inputs(spark, source_dir)
-    staged, _ = _staged_clean(i, raw_name)
-    path = table_path(spark, source_dir, CLEANERS[raw_name][0])
-    overwrite(staged, path)
-    return spark.read.parquet(path)
+    path, _ = _checked_clean(Inputs(spark, source_dir), raw_name)
+    table = CLEANERS[raw_name][0]
+    return publish(spark, source_dir, {table: path})[table]
 
 
 def clean_equipment_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,30 +272,23 @@ def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, tuple[DataFrame, int]]:
-    """Run all four cleaners and their checks; write the four tables only when
-    every check passed.  Returns (written table, rows) by raw name."""
-    i = Inputs(spark, source_dir)
-    staged = _in_parallel({name: (lambda n=name: _staged_clean(i, n)) for name in CLEANERS})
-
-    def publish(name: str):
-        df, rows = staged[name]
-        path = table_path(spark, source_dir, CLEANERS[name][0])
-        overwrite(df, path)
-        return spark.read.parquet(path), rows
-
-    return _in_parallel({name: (lambda n=name: publish(n)) for name in CLEANERS})
+def clean_tables(i: Inputs) -> dict[str, tuple[str, int]]:
+    """Run all four cleaners and their checks.  Returns (folder, rows) of the
+    new versions by table name; nothing is published yet."""
+    made = _in_parallel({name: (lambda n=name: _checked_clean(i, n)) for name in CLEANERS})
+    return {CLEANERS[name][0]: found for name, found in made.items()}
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean and write all four tables (all or none); rows in and out per table."""
     i = Inputs(spark, source_dir)
-    written = clean_tables(spark, source_dir)
+    made = clean_tables(i)
+    publish(spark, source_dir, {table: path for table, (path, _) in made.items()})
     counts = reduce(
         lambda a, b: a.unionByName(b),
         [i.raw(name).agg(F.count(F.lit(1)).alias("rows_in")).select(F.lit(name).alias("table_name"), "rows_in") for name in CLEANERS],
     )
-    rows_out = spark.createDataFrame([(name, rows) for name, (_, rows) in written.items()], "table_name string, rows_out long")
+    rows_out = spark.createDataFrame([(name, made[CLEANERS[name][0]][1]) for name in CLEANERS], "table_name string, rows_out long")
     return counts.join(F.broadcast(rows_out), "table_name").select("table_name", "rows_in", "rows_out")
 
 
@@ -305,13 +297,12 @@ def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dense_weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the dense weekly panel."""
-    path = table_path(spark, source_dir, "weekly_panel")
-    overwrite(Inputs(spark, source_dir).panel, path)
-    return spark.read.parquet(path)
+    return replace(Inputs(spark, source_dir).panel, source_dir, "weekly_panel")
 
 
 def stock_target_levels(spark: SparkSession, source_dir: str, factor: float = 1.0) -> DataFrame:
-    return target_levels(Inputs(spark, source_dir).panel, factor)
+    i = Inputs(spark, source_dir)
+    return target_levels(i.panel, factor, latest=F.lit(panel_weeks(*i.week_bounds)[-1]))
 
 
 # ---------------------------------------------------------------- demand analytics
@@ -462,22 +453,21 @@ def one_hot_features(spark: SparkSession, source_dir: str) -> DataFrame:
     production type and size."""
     i = Inputs(spark, source_dir)
     rows = i.panel.join(i.equipment.select("sku_id", "equipment_category"), "sku_id", "left")
-    levels = fe.one_hot_levels(rows)
-    names = list(fe.indicator_names(levels).values())
-    return fe.add_one_hot(rows, levels).select(*PANEL_KEY, *names)
+    names = list(fe.indicator_names(i.levels).values())
+    return fe.add_one_hot(rows, i.levels).select(*PANEL_KEY, *names)
 
 
 def forecast_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    table, features = fe.feature_table(i.panel, i.equipment, cutoff=i.cutoff)
+    table, features = fe.feature_table(fe.feature_rows(i.panel, i.equipment, i.cutoff), i.levels)
     return table.select(*PANEL_KEY, "split", "units_requested", *features)
 
 
 def series_trace(spark: SparkSession, source_dir: str, sku_id: str | None = None, location_id: str = "LOC-01", n: int = 8) -> DataFrame:
     """The first ``n`` weeks of one series that have both baselines."""
-    p = Inputs(spark, source_dir).panel
-    sku = F.lit(sku_id) if sku_id else p.agg(F.min("sku_id")).scalar()
-    series = ev.baseline_forecasts(p.filter((F.col("sku_id") == sku) & (F.col("location_id") == location_id)))
+    i = Inputs(spark, source_dir)
+    sku = F.lit(sku_id) if sku_id else i.raw("equipment_catalog").agg(F.min(strip("sku_id"))).scalar()
+    series = ev.baseline_forecasts(i.panel.filter((F.col("sku_id") == sku) & (F.col("location_id") == location_id)))
     return (
         series.filter(F.col("naive_forecast").isNotNull() & F.col("ma4_forecast").isNotNull())
         .orderBy("week_start_date")
@@ -501,9 +491,8 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 def error_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moving-average error per category; written as a table."""
     i = Inputs(spark, source_dir)
-    path = table_path(spark, source_dir, "forecast_error_by_category")
-    overwrite(ev.error_by_category(_holdout(i), i.equipment), path)
-    return spark.read.parquet(path).orderBy(F.desc_nulls_last("wape"), "equipment_category")
+    errors = replace(ev.error_by_category(_holdout(i), i.equipment), source_dir, "forecast_error_by_category")
+    return errors.orderBy(F.desc_nulls_last("wape"), "equipment_category")
 
 
 def residual_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -538,13 +527,15 @@ _FORESTS: dict[tuple, tuple] = {}
 _FOREST_LOCK = threading.Lock()
 
 
-def _forest_run(spark: SparkSession, source_dir: str, params: ForestParams = ForestParams()):
+def _forest_run(spark: SparkSession, source_dir: str):
     """Fit the forest once per session, state of the raw tables and parameters.
 
     The feature table is staged to shared storage first: tree growth passes
     over it once per level, and a lost executor re-reads files instead of
     rebuilding the panel.  Concurrent callers wait for one fit rather than
-    training twice.  Returns (model, features, staged predictions)."""
+    training twice.  ``spark.stockwise.forest.trees`` changes the number of
+    trees.  Returns (model, features, staged predictions)."""
+    params = ForestParams(num_trees=int(spark.conf.get("spark.stockwise.forest.trees", str(FOREST_TREES))))
     key = (spark.sparkContext.applicationId, fingerprint(spark, source_dir), params)
     with _FOREST_LOCK:
         if key not in _FORESTS:
@@ -554,16 +545,15 @@ def _forest_run(spark: SparkSession, source_dir: str, params: ForestParams = For
 
 def _fit_and_score(spark: SparkSession, source_dir: str, params: ForestParams):
     i = Inputs(spark, source_dir)
-    table, features = fe.feature_table(i.panel, i.equipment, cutoff=i.cutoff)
-    cols = [*PANEL_KEY, "split", "units_requested", "naive_forecast", "ma4_forecast", *features]
-    staged = stage(table.select(*dict.fromkeys(cols)), "features")
+    columns = [*PANEL_KEY, "split", "units_requested", *fe.BASE_FEATURES, *fe.ONE_HOT_COLUMNS]
+    staged = stage(fe.feature_rows(i.panel, i.equipment, i.cutoff).select(*dict.fromkeys(columns)), "features")
     sides = staged.groupBy("split").agg(F.min("week_start_date").alias("lo"), F.max("week_start_date").alias("hi"))
     bounds = {r["split"]: (r["lo"], r["hi"]) for r in sides.collect()}
     if "train" not in bounds or "test" not in bounds or not bounds["train"][1] < bounds["test"][0]:
         raise DataCheckError(f"train and holdout weeks overlap or a side is empty: {bounds}")
-    train = staged.filter(F.col("split") == "train")
-    model = fit_forest(train, features, params)
-    preds = score(model, staged.filter(F.col("split") == "test"), features).select(
+    encoded, features = encode_features(staged, fe.BASE_FEATURES, fe.ONE_HOT_COLUMNS)
+    model = fit_forest(encoded.filter(F.col("split") == "train"), params)
+    preds = score(model, encoded.filter(F.col("split") == "test")).select(
         *PANEL_KEY, "units_requested", "naive_forecast", "ma4_forecast",
         F.greatest(F.col("rf_forecast"), F.lit(0.0)).alias("rf_forecast"),
     )
@@ -575,9 +565,8 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split, baselines, features, one global forest; writes the prediction
     table and the forecast results (predictions without actuals)."""
     _, _, preds = _forest_run(spark, source_dir)
-    overwrite(preds, table_path(spark, source_dir, "predictions"))
-    overwrite(preds.drop("units_requested"), table_path(spark, source_dir, "forecast_results"))
-    return spark.read.parquet(table_path(spark, source_dir, "predictions"))
+    tables = {"predictions": preds, "forecast_results": preds.drop("units_requested")}
+    return publish(spark, source_dir, {name: write_version(df, source_dir, name) for name, df in tables.items()})["predictions"]
 
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -596,30 +585,32 @@ def inventory_policy_run(spark: SparkSession, source_dir: str) -> DataFrame:
     forest error table and the recommendations."""
     i = Inputs(spark, source_dir)
     _, _, preds = _forest_run(spark, source_dir)
-    err_path = table_path(spark, source_dir, "forest_error_by_category")
-    overwrite(ev.error_by_category(preds, i.equipment, "rf_forecast"), err_path)
+    errors = replace(ev.error_by_category(preds, i.equipment, "rf_forecast"), source_dir, "forest_error_by_category")
     rate = ev.average_forecast_demand(preds, "rf_forecast")
-    recs = inv.inventory_recommendations(i.stock, i.equipment, rate, spark.read.parquet(err_path))
-    path = table_path(spark, source_dir, "forest_inventory_recommendations")
-    overwrite(recs, path)
-    return spark.read.parquet(path)
+    recs = inv.inventory_recommendations(i.stock, i.equipment, rate, errors)
+    return replace(recs, source_dir, "forest_inventory_recommendations")
 
 
 # ---------------------------------------------------------------- inventory
 
 
+def _recent(i: Inputs) -> DataFrame:
+    """Recent demand in the fact; cleaning keeps every week, so the raw table tells the latest."""
+    return recent_average(i.fact, latest=i.raw("demand_weekly").agg(F.max("week_start_date")).scalar())
+
+
 def recent_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent_average(Inputs(spark, source_dir).fact)
+    return _recent(Inputs(spark, source_dir))
 
 
 def lowest_weeks_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return inv.lowest_weeks_of_cover(i.stock, i.equipment, i.locations, recent_average(i.fact))
+    return inv.lowest_weeks_of_cover(i.stock, i.equipment, i.locations, _recent(i))
 
 
 def quick_risk_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return inv.quick_risk_flag(i.stock, i.equipment, i.locations, recent_average(i.fact))
+    return inv.quick_risk_flag(i.stock, i.equipment, i.locations, _recent(i))
 
 
 def _recommendations(i: Inputs) -> DataFrame:
@@ -631,9 +622,7 @@ def _recommendations(i: Inputs) -> DataFrame:
 
 def inventory_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moving-average policy per stocked pair; written as a table."""
-    path = table_path(spark, source_dir, "inventory_recommendations")
-    overwrite(_recommendations(Inputs(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    return replace(_recommendations(Inputs(spark, source_dir)), source_dir, "inventory_recommendations")
 
 
 def risk_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -757,12 +746,11 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _clean_frames(i: Inputs) -> dict[str, DataFrame]:
-    return {"dim_equipment": i.equipment, "dim_location": i.locations, "fact_demand_weekly": i.fact, "inventory_snapshot": i.stock}
-
-
 def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return constraint_violations(_clean_frames(Inputs(spark, source_dir)))
+    """Violations of the star schema's constraints.  Each table is cleaned once,
+    whatever the number of constraints on it."""
+    made = clean_tables(Inputs(spark, source_dir))
+    return constraint_violations({table: spark.read.parquet(path) for table, (path, _) in made.items()})
 
 
 STAR_TABLES = ("dim_equipment", "dim_location", "fact_demand_weekly", "inventory_snapshot", "forecast_results", "inventory_recommendations")
@@ -800,11 +788,11 @@ def star_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the star schema; rows that break it go to a quarantine table with their reason.
 
-    Everything is computed and checked on shared storage first, so a failing
-    source job leaves all tables as they were. Then the tables are replaced,
-    dimensions first."""
+    Everything is written as new versions first, dimensions before the tables
+    that refer to them. Then all are published in one step, so a failing source
+    job or write leaves all tables as they were."""
     i = Inputs(spark, source_dir)
-    staged = {CLEANERS[n][0]: _staged_clean(i, n)[0] for n in CLEANERS}
+    staged = {table: spark.read.parquet(path) for table, (path, _) in clean_tables(i).items()}
     _, _, preds = _forest_run(spark, source_dir)
     recs = inventory_policy_run(spark, source_dir)
     first = inv.RECOMMENDATION_COLUMNS.index("avg_weekly_forecast_demand")
@@ -819,9 +807,9 @@ def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
         df.where("reason IS NOT NULL").select(F.lit(name).alias("table_name"), "reason", F.to_json(F.struct(*df.drop("reason").columns)).alias("row"))
         for name, df in checked.items()
     ]
-    for name, df in checked.items():
-        overwrite(df.where("reason IS NULL").drop("reason"), table_path(spark, source_dir, f"star/{name}"))
-    overwrite(reduce(DataFrame.unionByName, rejected), table_path(spark, source_dir, "star/quarantine"))
+    loaded = {f"star/{name}": df.where("reason IS NULL").drop("reason") for name, df in checked.items()}
+    loaded["star/quarantine"] = reduce(DataFrame.unionByName, rejected)
+    publish(spark, source_dir, {name: write_version(df, source_dir, name) for name, df in loaded.items()})
     counts = [
         df.agg(F.count_if(F.col("reason").isNull()).alias("row_count"), F.count("reason").alias("rejected_count")).select(
             F.lit(name).alias("table_name"), "row_count", "rejected_count"
@@ -849,13 +837,7 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         except (DataCheckError, SparkRuntimeException) as err:
             report.append((stage_name, "refused", 0, str(err)))
 
-    quality_path = table_path(spark, source_dir, "raw_quality_report")
-
-    def validate(s, d):
-        overwrite(raw_quality_report(s, d), quality_path)
-        return s.read.parquet(quality_path)
-
-    run("validate", validate)
+    run("validate", lambda s, d: replace(raw_quality_report(s, d), d, "raw_quality_report"))
     run("clean", clean_all_tables)
     run("panel", dense_weekly_panel)
     run("forecast", forecast_backtest)

@@ -18,20 +18,14 @@ from stockwise.operators.panel import panel_weeks
 from stockwise.operators.upcoming import upcoming_demand, upcoming_risk
 from stockwise.plans import jobs
 from stockwise.plans.inputs import Inputs
-from stockwise.sources.tables import overwrite, table_path
-
-
-def _write(df: DataFrame, source_dir: str, table: str) -> DataFrame:
-    path = table_path(df.sparkSession, source_dir, table)
-    overwrite(df, path)
-    return df.sparkSession.read.parquet(path)
+from stockwise.sources.publish import replace
 
 
 def stocked_pair_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The weekly panel of the SKU-depot pairs that were ever counted in stock, whatever the count."""
     i = Inputs(spark, source_dir)
     stocked = i.raw("stock_snapshot").select(*[strip(c).alias(c) for c in SERIES_KEY]).distinct()
-    return _write(i.panel.join(stocked, list(SERIES_KEY), "left_semi").select(i.panel.columns), source_dir, "stocked_panel")
+    return replace(i.panel.join(stocked, list(SERIES_KEY), "left_semi").select(i.panel.columns), source_dir, "stocked_panel")
 
 
 def supplier_purchase_orders(spark: SparkSession, source_dir: str, forest: bool = False) -> DataFrame:
@@ -39,17 +33,17 @@ def supplier_purchase_orders(spark: SparkSession, source_dir: str, forest: bool
 
     ``forest`` takes the recommendations of the random forest instead of the moving average's."""
     recs = (jobs.inventory_policy_run if forest else jobs.inventory_recommendations)(spark, source_dir)
-    lines = _write(replenishment.order_lines(recs, Inputs(spark, source_dir).equipment), source_dir, "order_lines_priced")
-    _write(lines.select("supplier", "sku_id", "location_id", "units"), source_dir, "order_lines")
-    orders = _write(replenishment.purchase_orders(lines), source_dir, "purchase_orders")
-    _write(replenishment.supplier_totals(orders), source_dir, "supplier_totals")
+    lines = replace(replenishment.order_lines(recs, Inputs(spark, source_dir).equipment), source_dir, "order_lines_priced")
+    replace(lines.select("supplier", "sku_id", "location_id", "units"), source_dir, "order_lines")
+    orders = replace(replenishment.purchase_orders(lines), source_dir, "purchase_orders")
+    replace(replenishment.supplier_totals(orders), source_dir, "supplier_totals")
     return orders
 
 
 def depot_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which units to move between depots before anything is bought."""
     recs = jobs.inventory_recommendations(spark, source_dir)
-    return _write(replenishment.transfer_plan(recs), source_dir, "depot_transfers")
+    return replace(replenishment.transfer_plan(recs), source_dir, "depot_transfers")
 
 
 def _next_week(i: Inputs) -> dt.date:
@@ -60,14 +54,14 @@ def _next_week(i: Inputs) -> dt.date:
 def upcoming_demand_forecast(spark: SparkSession, source_dir: str, origin: dt.date | None = None) -> DataFrame:
     """Expected weekly demand for the ten weeks from ``origin`` on, by default the week after the data ends."""
     i = Inputs(spark, source_dir)
-    return _write(upcoming_demand(i.panel, origin or _next_week(i)), source_dir, "upcoming_demand")
+    return replace(upcoming_demand(i.panel, origin or _next_week(i)), source_dir, "upcoming_demand")
 
 
 def upcoming_stock_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which stocked pairs run short in the coming ten weeks, when, and by when to order."""
     i = Inputs(spark, source_dir)
     forecast = upcoming_demand_forecast(spark, source_dir)
-    return _write(upcoming_risk(i.stock, i.equipment, forecast, _next_week(i)), source_dir, "upcoming_stock_risk")
+    return replace(upcoming_risk(i.stock, i.equipment, forecast, _next_week(i)), source_dir, "upcoming_stock_risk")
 
 
 FOREST_FORECASTS = ("naive_forecast", "ma4_forecast", "rf_forecast")
@@ -85,7 +79,7 @@ def forest_dashboards(spark: SparkSession, source_dir: str) -> DataFrame:
     recs = jobs.inventory_policy_run(spark, source_dir)
     forecasts = jobs.forecast_backtest(spark, source_dir)
     risk = dash.dashboard_inventory_risk(recs, i.equipment, i.locations, i.stock)
-    _write(risk, source_dir, "forest_dashboards/inventory_risk")
+    replace(risk, source_dir, "forest_dashboards/inventory_risk")
     compared = dash.dashboard_forecast_vs_actual(forecasts, i.equipment, i.locations, FOREST_FORECASTS)
-    _write(compared, source_dir, "forest_dashboards/forecast_vs_actual")
-    return _write(dash.dashboard_kpi_summary(recs, i.equipment), source_dir, "forest_dashboards/kpi_summary")
+    replace(compared, source_dir, "forest_dashboards/forecast_vs_actual")
+    return replace(dash.dashboard_kpi_summary(recs, i.equipment), source_dir, "forest_dashboards/kpi_summary")

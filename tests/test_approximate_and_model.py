@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockwise.functions import strip, utc_week_start
-from stockwise.operators.model import ForestParams, feature_importances, fit_forest, score
+from stockwise.operators.model import ForestParams, encode_features, feature_importances, fit_forest, score
 from stockwise.plans import jobs
 from stockwise.plans.inputs import Inputs
 
@@ -58,14 +58,13 @@ def test_forest_beats_naive_on_planted_signal(spark):
             rows.append((f"S{s}", w, float(level[size] + s), size))
     df = spark.createDataFrame(rows, "sku_id string, w int, units double, production_size string")
     df = df.select(
-        "sku_id", "w", F.col("units").cast("long").alias("units_requested"),
-        *[(F.col("production_size") == v).cast("int").alias(f"production_size_{v}") for v in level],
+        "sku_id", "w", "production_size", F.col("units").cast("long").alias("units_requested"),
         F.lag("units").over(Window.partitionBy("sku_id").orderBy("w")).alias("lag_1"),
     ).dropna()
-    feats = ["lag_1", "production_size_Small", "production_size_Medium", "production_size_Large"]
-    train, test = df.filter("w < 50"), df.filter("w >= 50")
-    model = fit_forest(train, feats, ForestParams())
-    pred = score(model, test, feats)
+    encoded, feats = encode_features(df, ["lag_1"], ["production_size"])
+    assert feats == ["lag_1", "production_size_Large", "production_size_Medium", "production_size_Small"]
+    model = fit_forest(encoded.filter("w < 50"), ForestParams())
+    pred = score(model, encoded.filter("w >= 50"))
     m = pred.agg(
         F.avg(F.abs(F.col("units_requested") - F.col("rf_forecast"))).alias("rf"),
         F.avg(F.abs(F.col("units_requested") - F.col("lag_1"))).alias("naive"),

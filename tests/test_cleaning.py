@@ -7,7 +7,8 @@ import pytest
 
 from stockwise.operators.cleaning import clean_demand, clean_equipment, clean_stock
 from stockwise.plans import jobs
-from stockwise.sources.tables import DataCheckError, table_path
+from stockwise.sources.publish import published
+from stockwise.sources.tables import DataCheckError
 
 RAW_DEMAND = "sku_id string, location_id string, week_start_date date, production_type string, production_size string, production_count long, season string, units_requested long, line_no long, loaded_at timestamp"
 
@@ -50,16 +51,17 @@ def test_refused_snapshot_writes_nothing(spark, scratch, data_root):
         pytest.skip("no odd tables next to the scale folders")
     with pytest.raises(DataCheckError):
         jobs.clean_stock_snapshot(spark, odd)
-    assert not os.path.exists(table_path(spark, odd, "inventory_snapshot"))
+    with pytest.raises(FileNotFoundError):
+        published(spark, odd, "inventory_snapshot")
 
 
 def test_clean_all_tables_counts(spark, scratch, sf0001):
     out = {r.table_name: r for r in jobs.clean_all_tables(spark, sf0001).collect()}
     assert set(out) == {"equipment_catalog", "rental_locations", "demand_weekly", "stock_snapshot"}
     assert all(r.rows_out <= r.rows_in for r in out.values())
-    first = sorted(spark.read.parquet(table_path(spark, sf0001, "fact_demand_weekly")).collect())
+    first = sorted(published(spark, sf0001, "fact_demand_weekly").collect())
     jobs.clean_all_tables(spark, sf0001).collect()
-    assert first == sorted(spark.read.parquet(table_path(spark, sf0001, "fact_demand_weekly")).collect())
+    assert first == sorted(published(spark, sf0001, "fact_demand_weekly").collect())
 
 
 def test_stock_requires_positive_count(spark):
