@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockwise.config import (
     EQUIPMENT_CATEGORIES,
@@ -44,12 +45,14 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def table_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per column of each table: position, Spark type name, table shape."""
+def table_profile(spark: SparkSession, tables: dict[str, DataFrame], schemas: dict[str, StructType]) -> DataFrame:
+    """One row per column of each table: position, Spark type name, table shape.
+
+    ``schemas`` are those of the delivered files, which may hold other columns than expected."""
     meta = [
-        (name, f.name, i + 1, f.dataType.simpleString(), len(df.columns))
-        for name, df in tables.items()
-        for i, f in enumerate(df.schema.fields)
+        (name, f.name, i + 1, f.dataType.simpleString(), len(schema.fields))
+        for name, schema in schemas.items()
+        for i, f in enumerate(schema.fields)
     ]
     columns = F.broadcast(
         spark.createDataFrame(meta, "table_name string, column_name string, ordinal int, data_type string, column_count int")
@@ -83,19 +86,23 @@ def conditional_null_check(demand: DataFrame, calendar: DataFrame) -> DataFrame:
 def duplicate_row_count(tables: dict[str, DataFrame]) -> DataFrame:
     """Surplus rows beyond the first, for whole rows and for the table key.
 
-    Counted as rows minus groups, with grouping treating NULL as equal to
-    NULL; partial aggregation collapses copies before the shuffle.
+    Grouping treats NULL as equal to NULL. Equal rows have equal keys, so rows
+    are told apart by their key and a hash of all columns; only these are
+    shuffled, not the rows, and partial aggregation collapses copies before.
     """
     frames = []
     for name, df in tables.items():
-        whole = df.groupBy(*df.columns).count().agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("groups"))
-        key_groups = df.groupBy(*RAW_KEYS[name]).count().agg(F.count(F.lit(1))).scalar()
-        rows = F.coalesce(F.col("rows"), F.lit(0))
+        key = [F.col(c).alias(f"_{c}") for c in RAW_KEYS[name]]
+        # Hashes skip NULLs, so the row says which columns are NULL.
+        missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+        different = df.groupBy(*key, F.xxhash64(missing, *df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("n"))
+        by_key = different.groupBy(*[f"_{c}" for c in RAW_KEYS[name]]).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"))
+        total = by_key.agg(F.sum("n").alias("n"), F.sum("different").alias("different"), F.count(F.lit(1)).alias("keys"))
         frames.append(
-            whole.select(
+            total.select(
                 F.lit(name).alias("table_name"),
-                (rows - F.col("groups")).alias("duplicate_rows"),
-                (rows - key_groups).alias("duplicate_keys"),
+                F.coalesce(F.col("n") - F.col("different"), F.lit(0)).alias("duplicate_rows"),
+                F.coalesce(F.col("n") - F.col("keys"), F.lit(0)).alias("duplicate_keys"),
             )
         )
     return union_all(frames)
@@ -297,10 +304,10 @@ def iqr_outlier_summary(demand: DataFrame, multiplier: float = OUTLIER_IQR_MULTI
     )
 
 
-def top_outliers(demand: DataFrame, equipment: DataFrame, fence: float, n: int = 5) -> DataFrame:
+def top_outliers(demand: DataFrame, equipment: DataFrame, fence: Column | float, n: int = 5) -> DataFrame:
     """The ``n`` largest demand rows above ``fence`` with catalogue context.
     The fence is a scalar, so the filter reaches the Parquet scan."""
-    big = demand.filter(F.col("units_requested") > F.lit(fence)).select(
+    big = demand.filter(F.col("units_requested") > fence).select(
         "sku_id", "location_id", "week_start_date", "production_size", "units_requested"
     )
     cat = equipment.select("sku_id", "equipment_category", "popularity_factor")

@@ -26,6 +26,7 @@ from stockwise.operators import features as fe
 from stockwise.operators import inventory as inv
 from stockwise.operators import quality as qc
 from stockwise.operators import requests as rq
+from stockwise.operators import service_level as sl
 from stockwise.operators.cleaning import (
     demand_rules,
     equipment_rules,
@@ -39,20 +40,23 @@ from stockwise.operators.model import ForestParams, encode_features, feature_imp
 from stockwise.operators.panel import panel_weeks, recent_average
 from stockwise.operators.panel import stock_target_levels as target_levels
 from stockwise.plans.inputs import CHECKED_RAW, Inputs, fingerprint
+from stockwise.sources.raw import RAW_TABLES, delivered_schema
 from stockwise.sources.schemas import (
     DASHBOARD_FORECAST_VS_ACTUAL,
     DASHBOARD_INVENTORY_RISK,
     DASHBOARD_KPI_SUMMARY,
 )
+from stockwise.sources.exports import is_complete, read_export, write_export
 from stockwise.sources.publish import publish, replace, write_version
-from stockwise.sources.tables import DataCheckError, overwrite, stage, table_path, violations
+from stockwise.sources.tables import DataCheckError, stage, table_path, violations
 
 # ---------------------------------------------------------------- checks
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape and types of every raw table."""
-    return qc.table_profile(spark, Inputs(spark, source_dir).raw_tables())
+    schemas = {name: delivered_schema(spark, source_dir, name) for name in RAW_TABLES}
+    return qc.table_profile(spark, Inputs(spark, source_dir).raw_tables(), schemas)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,7 +207,21 @@ def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     seasons = qc.season_consistency_check(dem_).select(
         F.concat_ws(" vs ", "expected_season", "found_season").alias("subject"), "rows"
     )
+    panel = qc.panel_completeness(dem_, st)
+    weeks = qc.week_date_range_check(dem_).select(F.explode(F.array("first_week", "last_week")).alias("week"), F.lit(1).alias("one"))
+    statistics = ("n", "mean", "std", "min", "q25", "q50", "q75", "max")
+    described = qc.describe_numeric(tables).select(
+        "table_name", "column_name", *[F.col(c).cast("double").alias(c) for c in statistics]
+    ).unpivot(["table_name", "column_name"], list(statistics), "statistic", "value")
+    described = described.select("table_name", F.concat_ws(":", "column_name", "statistic").alias("subject"), "value")
+    largest = qc.top_outliers(dem_, eq, iqr.select("upper_fence").scalar()).select(
+        F.concat_ws(", ", "sku_id", "location_id", "week_start_date", "equipment_category", "production_size").alias("subject"), "units_requested"
+    )
     parts = [long(name, df) for name, df in tables.items()] + [
+        rows("expected_rows", panel, "table_name", "complete panel", "expected_rows"),
+        rows("week_range", weeks, "demand_weekly", "week", "one"),
+        rows("statistic", described, "table_name", "subject", "value"),
+        rows("largest_outlier", largest, "demand_weekly", "subject", "units_requested"),
         rows("duplicate_rows", dup, "table_name", "whole row", "duplicate_rows"),
         rows("duplicate_keys", dup, "table_name", "key", "duplicate_keys"),
         rows("orphan_rows", qc.orphan_row_counts(dem_, eq), "demand_weekly", "sku_id", "orphaned_rows"),
@@ -625,6 +643,13 @@ def inventory_recommendations(spark: SparkSession, source_dir: str) -> DataFrame
     return replace(_recommendations(Inputs(spark, source_dir)), source_dir, "inventory_recommendations")
 
 
+def service_level_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often forecast plus safety stock covered the lead time in past weeks, and what each level costs."""
+    i = Inputs(spark, source_dir)
+    spread = sl.forecast_spread(ev.baseline_forecasts(i.panel), i.equipment, i.cutoff)
+    return sl.service_level_backtest(sl.lead_time_trials(i.holdout, i.stock, i.equipment), spread, i.cutoff)
+
+
 def risk_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return inv.risk_by_category(_recommendations(Inputs(spark, source_dir)))
 
@@ -663,41 +688,33 @@ def export_dir(spark: SparkSession, source_dir: str) -> str:
     return table_path(spark, source_dir, "exports")
 
 
-def read_export(spark: SparkSession, source_dir: str, file_name: str) -> DataFrame:
+def read_dashboard(spark: SparkSession, source_dir: str, file_name: str) -> DataFrame:
     """Read an exported dashboard back with its header and explicit schema."""
-    schema = EXPORTS[file_name][1]
-    return (
-        spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
-        .csv(f"{export_dir(spark, source_dir)}/{file_name}")
-    )
+    return read_export(spark, f"{export_dir(spark, source_dir)}/{file_name}", EXPORTS[file_name][1])
 
 
 def dashboard_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the three dashboards as headed CSV for the BI tool, replacing
-    earlier exports.  Each export is a folder of part files in query order
-    (a sorted range-partitioned write), so no single task holds a whole
-    table; NULL is an empty field and dates are ISO."""
+    earlier exports.  See :mod:`stockwise.sources.exports` for the files."""
+
     def export(file_name: str) -> None:
-        out = EXPORTS[file_name][0](spark, source_dir)
-        overwrite(
-            out, f"{export_dir(spark, source_dir)}/{file_name}", "csv",
-            header="true", nullValue="", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-        )
+        write_export(EXPORTS[file_name][0](spark, source_dir), f"{export_dir(spark, source_dir)}/{file_name}")
 
     _in_parallel({name: (lambda n=name: export(n)) for name in EXPORTS})
     parts = [
-        read_export(spark, source_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("file_name"), "row_count")
+        read_dashboard(spark, source_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("file_name"), "row_count")
         for name in EXPORTS
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def export_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the dashboards, read the files back and report sign-off counts."""
-    dashboard_export(spark, source_dir).collect()
-    risk = read_export(spark, source_dir, "dashboard_inventory_risk.csv")
-    fva = read_export(spark, source_dir, "dashboard_forecast_vs_actual.csv")
-    kpi = read_export(spark, source_dir, "dashboard_kpi_summary.csv")
+    """Read the exported files as they are and report sign-off counts; export first only where there are none."""
+    if not all(is_complete(spark, f"{export_dir(spark, source_dir)}/{name}") for name in EXPORTS):
+        dashboard_export(spark, source_dir)
+    risk = read_dashboard(spark, source_dir, "dashboard_inventory_risk.csv")
+    fva = read_dashboard(spark, source_dir, "dashboard_forecast_vs_actual.csv")
+    kpi = read_dashboard(spark, source_dir, "dashboard_kpi_summary.csv")
     s = F.col("risk_status")
     r = risk.agg(
         F.count(F.lit(1)).alias("risk_rows"),

@@ -17,43 +17,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwise.sources.storage import file_system, read_text, write_text
 from stockwise.sources.tables import output_root
 
 _LISTS = "_current"
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``, on any storage."""
-    files, at = _file_system(spark, path)
-    return files.exists(at)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, replacing one of that name."""
-    files, at = _file_system(spark, path)
-    stream = files.create(at, True)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
-    files, at = _file_system(spark, path)
-    stream = files.open(at)
-    try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
     """Number of the current list, and the folder of each published table."""
-    files, folder = _file_system(spark, f"{root}/{_LISTS}")
+    files, folder = file_system(spark, f"{root}/{_LISTS}")
     if not files.exists(folder):
         return 0, {}
     names = sorted(s.getPath().getName() for s in files.listStatus(folder) if not s.getPath().getName().startswith("."))
@@ -79,7 +51,7 @@ def publish(spark: SparkSession, source_dir: str, versions: dict[str, str]) -> d
     name = f"{number + 1:012d}-{uuid.uuid4().hex}"
     hidden, listed = f"{root}/{_LISTS}/.{name}", f"{root}/{_LISTS}/{name}"
     write_text(spark, hidden, json.dumps(current))
-    files, at = _file_system(spark, hidden)
+    files, at = file_system(spark, hidden)
     if not files.rename(at, spark._jvm.org.apache.hadoop.fs.Path(listed)):
         raise OSError(f"cannot publish {sorted(versions)} in {root}")
     return {table: spark.read.parquet(path) for table, path in versions.items()}

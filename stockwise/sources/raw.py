@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from stockwise.sources.schemas import RAW_SCHEMAS
+from stockwise.sources.storage import exists
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
@@ -21,18 +22,30 @@ def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def _is_local_csv(source_dir: str, name: str) -> bool:
-    return "://" not in source_dir and not os.path.exists(raw_path(source_dir, name)) and os.path.exists(raw_path(source_dir, name, "csv"))
+def delivered_format(spark: SparkSession, source_dir: str, name: str) -> str:
+    """"csv" if the folder holds the table as CSV only, on any storage, else "parquet"."""
+    only_csv = not exists(spark, raw_path(source_dir, name)) and exists(spark, raw_path(source_dir, name, "csv"))
+    return "csv" if only_csv else "parquet"
+
+
+def delivered_schema(spark: SparkSession, source_dir: str, name: str) -> StructType:
+    """Columns and types of a raw table as its files have them.
+
+    CSV files have no types: known columns take the declared one, others are text."""
+    if delivered_format(spark, source_dir, name) == "parquet":
+        return spark.read.parquet(raw_path(source_dir, name)).schema
+    declared = {f.name: f.dataType for f in RAW_SCHEMAS[name].fields}
+    columns = spark.read.option("header", True).csv(raw_path(source_dir, name, "csv")).columns
+    return StructType([StructField(c, declared.get(c, StringType()), True) for c in columns])
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Scan one raw table.  The explicit schema keeps types stable and lets
     Catalyst prune columns and push filters into the Parquet reader.
 
-    ``fmt`` is "parquet" or "csv"; by default a local folder is read as CSV
-    when it holds ``<name>.csv`` and no ``<name>.parquet``."""
-    if fmt is None:
-        fmt = "csv" if _is_local_csv(source_dir, name) else "parquet"
+    ``fmt`` is "parquet" or "csv"; by default a folder is read as CSV when it
+    holds ``<name>.csv`` and no ``<name>.parquet``."""
+    fmt = fmt or delivered_format(spark, source_dir, name)
     if fmt == "csv":
         return read_raw_csv(spark, raw_path(source_dir, name, "csv"), name)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))

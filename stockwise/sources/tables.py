@@ -76,10 +76,3 @@ def violations(df: DataFrame, checks: dict[str, object]) -> dict[str, int]:
     """
     row = df.agg(*[F.count_if(~F.coalesce(ok, F.lit(False))).alias(name) for name, ok in checks.items()]).first()
     return {name: int(row[name]) for name in checks}
-
-
-def overwrite(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    writer = df.write.mode("overwrite").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)

@@ -2,8 +2,13 @@
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from stockwise.operators import explore as ex
 from stockwise.operators import quality as qc
+from stockwise.plans import jobs
+from stockwise.sources.raw import RAW_TABLES, raw_path
 
 DEMAND = "sku_id string, location_id string, week_start_date date, production_type string, production_size string, production_count long, season string, units_requested long"
 
@@ -60,3 +65,25 @@ def test_label_domain_and_season(spark):
     assert ("production_type", None) not in out
     mism = {(r.expected_season, r.found_season): r.rows for r in qc.season_consistency_check(df).collect()}
     assert mism == {("Summer", "winter"): 1}
+
+
+def test_equal_rows_with_missing_values_are_told_apart(spark):
+    rows = [("L", None, "x", 1), ("L", "x", None, 1), (None, "x", None, 1), (None, "x", None, 1), (None, "x", None, 1)]
+    df = spark.createDataFrame(rows, "location_id string, location_name string, note string, line_no long")
+    found = qc.duplicate_row_count({"rental_locations": df}).first()
+    assert (found.duplicate_rows, found.duplicate_keys) == (2, 3)
+
+
+def test_profile_shows_the_delivered_columns(spark, sf0001, tmp_path):
+    for name in RAW_TABLES:
+        table = pq.read_table(raw_path(sf0001, name))
+        if name == "stock_snapshot":
+            table = table.append_column("counted_by", pa.array(["me"] * table.num_rows))
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    rows = [r for r in jobs.table_profile(spark, str(tmp_path)).collect() if r.table_name == "stock_snapshot"]
+    assert ("counted_by", "string", 6) in {(r.column_name, r.data_type, r.column_count) for r in rows}
+
+
+def test_report_holds_every_kind_of_finding(spark, sf0001):
+    found = {r.check_name for r in jobs.raw_quality_report(spark, sf0001).collect()}
+    assert {"expected_rows", "week_range", "statistic", "largest_outlier", "duplicate_keys", "orphan_rows", "outlier_fence"} <= found
