@@ -11,17 +11,19 @@ score is the largest marginal probability of any of its words.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockwise.llm.text import bounded_sample
+from stockwise.sources.tables import stage
 
 TOKEN = re.compile(r"[^\W\d_]+")
 #: Documents with a score from here on are toxic; tokens with such a marginal form the spans.
@@ -89,29 +91,58 @@ def _chain_odds(alone: np.ndarray, moves: np.ndarray, starts: np.ndarray, sizes:
     return np.clip(forward * backward, 0, 1e12)
 
 
-def toxic_words(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
-    """Words with at least 4 different words before them in toxic texts, and in one of 100 texts or more,
-    that are in a share of the toxic texts at least 20 times that of the clean ones."""
-    before: dict[str, set[str]] = defaultdict(set)
-    for words in toxic:
-        for left, word in zip(["", *words], words):
-            before[word].add(left)
-    inside, elsewhere = (Counter(w for words in texts for w in set(words)) for texts in (toxic, clean))
-    least = max(4, len(toxic) / 100)
-    scale = 20 * len(toxic) / max(1, len(clean))
-    return {w for w, seen in before.items() if len(seen) >= least and inside[w] >= max(least, scale * elsewhere[w])}
-
-
-def fit(rows: list[Row], windows: int = 20_000, steps: int = 80) -> ToxicityModel:
-    """Fit the field to rows with ``text`` and ``toxic``, on at most ``windows`` stretches of words."""
-    texts = {flag: [TOKEN.findall((r["text"] or "").lower()) for r in rows if r["toxic"] == flag] for flag in (0, 1)}
-    lexicon = toxic_words(texts[1], texts[0])
-    pieces = [w[i : i + _WINDOW] for words in (texts[1], texts[0]) for w in words for i in range(0, len(w), _WINDOW)]
-    marked = [p for p in pieces if not lexicon.isdisjoint(p)]
-    plain = [p for p in pieces if lexicon.isdisjoint(p)]
-    room = max(1, windows - len(marked[: windows // 2]))
-    chosen = marked[: windows // 2] + plain[:: max(1, -(-len(plain) // room))]
-    chosen.sort(key=len, reverse=True)
+def stretches(texts: DataFrame) -> DataFrame:
+    """(toxic, doc_id, place, before, words, after): the texts in stretches of at most _WINDOW words, with the words around."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for toxic, doc_id, text in zip(batch["toxic"], batch["doc_id"], batch["text"]):
+                words = TOKEN.findall(text.lower())
+                around = ["", *words, ""]
+                for i in range(0, len(words), _WINDOW):
+                    piece = words[i : i + _WINDOW]
+                    rows.append((toxic, doc_id, i, around[i], piece, around[i + len(piece) + 1]))
+            yield pd.DataFrame(rows, columns=["toxic", "doc_id", "place", "before", "words", "after"])
+
+    return texts.mapInPandas(cut, "toxic int, doc_id long, place int, before string, words array<string>, after string")
+
+
+def toxic_words(pieces: DataFrame) -> list[str]:
+    """Words whose share of the toxic texts is at least 20 times that of the clean ones, and too often there for chance.
+
+    Occurrences count by the different words before and after them, at most once
+    a text, so a passage copied into many texts is no evidence. How often is enough
+    follows from a likelihood ratio, strict enough for the number of words
+    tested; there is no smallest share of the texts.
+    """
+    sizes = {r["toxic"]: r["n"] for r in pieces.groupBy("toxic").agg(F.count_distinct("doc_id").alias("n")).collect()}
+    if len(sizes) < 2:
+        return []
+    left = F.concat(F.array("before"), F.slice("words", 1, F.size("words") - 1))
+    right = F.concat(F.slice("words", 2, F.size("words")), F.array("after"))
+    places = F.arrays_zip(left.alias("left"), F.col("words").alias("word"), right.alias("right"))
+    pairs = pieces.select("toxic", "doc_id", F.explode(places).alias("place")).select("toxic", "doc_id", "place.*")
+    toxic = F.col("toxic") == 1
+    counts = pairs.groupBy("word").agg(
+        F.least(F.count_distinct(F.when(toxic, F.col("left"))), F.count_distinct(F.when(toxic, F.col("right")))).alias("surroundings"),
+        F.count_distinct(F.when(toxic, F.col("doc_id"))).alias("inside"),
+        F.count_distinct(F.when(~toxic, F.col("doc_id"))).alias("outside"),
+    )
+    counts = stage(counts, "word_counts")
+    share = sizes[1] / (sizes[0] + sizes[1])
+    seen = F.least("surroundings", "inside")
+    both = seen + F.col("outside")
+    ratio = seen * F.log(seen / both / share) + F.when(F.col("outside") > 0, F.col("outside") * F.log(F.col("outside") / both / (1 - share))).otherwise(0)
+    often = seen * sizes[0] >= 20 * F.col("outside") * sizes[1]
+    chosen = counts.where((seen >= 4) & often & (ratio >= math.log(100.0 * max(1, counts.count())))).select("word")
+    return sorted(r["word"] for r in chosen.collect())
+
+
+def fit(chosen: list[list[str]], lexicon: set[str], steps: int = 80) -> ToxicityModel:
+    """Fit the field to stretches of words, in which the words of ``lexicon`` are toxic."""
+    chosen = sorted((p for p in chosen if p), key=len, reverse=True)
+    marked = not lexicon.isdisjoint(w for p in chosen for w in p)
     model = ToxicityModel(np.zeros(_WEIGHTS), np.zeros((2, 2)))
     if not marked:
         model.weights -= 1.0  # nothing toxic to learn from: every word is clean
@@ -146,15 +177,26 @@ def fit(rows: list[Row], windows: int = 20_000, steps: int = 80) -> ToxicityMode
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 5000, characters: int = 8000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 5000, characters: int = 8000, windows: int = 20_000) -> ToxicityModel:
     """Fit to the labelled documents (docs: doc_id, text; labels: doc_id, toxic 0 or 1).
 
     The sample is bounded: at most ``documents`` of each label, and of each a
-    passage of at most ``characters``.
+    passage of at most ``characters``. Which documents is decided by the labels
+    alone, so only these texts are read on. The driver gets the toxic words and
+    ``windows`` stretches of _WINDOW words to fit to, half of them at most with
+    toxic words. Without labels of both kinds every word counts as clean.
     """
-    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
-    rows = docs.where("text IS NOT NULL").selectExpr("doc_id", f"left(text, {characters}) AS text").join(known, "doc_id")
-    return fit(bounded_sample(rows, "toxic", documents))
+    spark = docs.sparkSession
+    sample = bounded_sample(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "toxic", documents)
+    known = spark.createDataFrame([(r["doc_id"], int(r["toxic"])) for r in sample], "doc_id long, toxic int")
+    texts = docs.where("text IS NOT NULL").selectExpr("doc_id", f"left(text, {characters}) AS text").join(F.broadcast(known), "doc_id")
+    pieces = stage(stretches(texts), "stretches")
+    lexicon = toxic_words(pieces)
+    marked = F.arrays_overlap("words", F.lit(lexicon) if lexicon else F.array(F.lit(None).cast("string")))
+    order = F.xxhash64("doc_id", "place")
+    chosen = pieces.where(marked).orderBy(order).limit(windows // 2).select("words").collect()
+    chosen += pieces.where(~F.coalesce(marked, F.lit(False))).orderBy(order).limit(windows - len(chosen)).select("words").collect()
+    return fit([r["words"] for r in chosen], set(lexicon))
 
 
 def _spans(text: str, chances: np.ndarray) -> list[tuple[int, int]]:
