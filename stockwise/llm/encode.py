@@ -10,7 +10,7 @@ from functools import lru_cache
 #: Pieces whose ids a worker remembers before it starts afresh; about 250 bytes each.
 REMEMBERED = 1_000_000
 #: A space between other white space: the tokenizers join such runs, so those texts are encoded in one go.
-_RUN = re.compile(r"\s \s")
+_RUN = r"\s \s"
 
 
 class Encoder:
@@ -19,7 +19,8 @@ class Encoder:
     A piece starts at a space and ends before the next. The tokenizers used
     here (byte-level BPE with leading spaces, and BPE that drops white space)
     never form a token across such a cut, unless the space stands between
-    other white space. So the ids equal those of the whole text at a fraction
+    other white space. A text with one of the tokenizer's markers is encoded in
+    one go, too. So the ids equal those of the whole text at a fraction
     of the work: most pieces are repeated words.
     """
 
@@ -28,7 +29,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a marker written in a text is ordinary text
+        markers = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([_RUN, *markers]))
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -36,7 +38,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text; a NULL text has none."""
-        pieces = [[] if not t else [t] if _RUN.search(t) else f" {t}".split(" ")[1:] for t in texts]
+        pieces = [[] if not t else [t] if self.whole.search(t) else f" {t}".split(" ")[1:] for t in texts]
         first = [p[0] if p else "" for p in pieces]
         wanted = {piece for p in pieces for piece in p[1:]}
         if len(self.known) + len(wanted) > REMEMBERED:

@@ -11,6 +11,7 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,11 +27,13 @@ from stockwise.sources.tables import stage
 _BATCH = 1000
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, summed: bool = False) -> DataFrame:
     """Encode every whole text, append ``end_id`` and cut what is longer than ``capacity``.
 
-    Returns doc_id, piece, start, length and ids. All pieces of a cut document
-    are full but its first. A NULL or empty text is one piece with the end id.
+    Returns doc_id, piece, start, length and ids, or if ``summed`` the unsigned
+    CRC-32 of the ids in their place (ids_crc32), for a plan that doesn't carry
+    them. All pieces of a cut document are full but its first. A NULL or empty
+    text is one piece with the end id. Repeated rows are packed each.
     """
     end = int(end_id).to_bytes(4, "little")
 
@@ -46,12 +49,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 columns = list(zip(*rows))
+                content = pa.array(map(zlib.crc32, columns[4]), pa.int64()) if summed else id_lists(columns[4])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int64()), id_lists(columns[4])],
-                    names=["doc_id", "piece", "start", "length", "ids"],
+                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int64()), content],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32" if summed else "ids"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>")
+    content = "ids_crc32 long" if summed else "ids array<int>"
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id long, piece int, start long, length long, {content}")
 
 
 def _pair(count: np.ndarray, total: int) -> tuple[int, ...]:
@@ -129,13 +134,15 @@ def _best_fit(rest: dict[int, int], capacity: int) -> list[tuple[int, tuple[int,
 def place_pieces(pieces: DataFrame, capacity: int, buckets: int = 64) -> DataFrame:
     """Add sequence_id and offset to pieces (doc_id, piece, length <= ``capacity`` and any other columns).
 
-    Sequences are filled without gaps from offset 0. Pieces of one length are
-    ranked in ``buckets`` parts, so a length that most documents share is
-    spread over many tasks. The table of places has at most a few rows for
+    Sequences are filled without gaps from offset 0. A full piece is a sequence
+    of its own and takes a negative number where it stands. Pieces of any other
+    length are ranked in ``buckets`` parts, so a length that most documents
+    share is spread over many tasks. The table of places has at most a few rows for
     each length that a plan uses, whatever the number of pieces.
     """
     spark = pieces.sparkSession
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
+    alone = pieces.where(F.col("length") == capacity).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    bucketed = pieces.where(F.col("length") < capacity).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     counts = stage(bucketed.groupBy("length", "bucket").count(), "piece_counts")
     lengths = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places, used, sequence = [], defaultdict(int), 0
@@ -156,7 +163,8 @@ def place_pieces(pieces: DataFrame, capacity: int, buckets: int = 64) -> DataFra
         .withColumn("rank", F.col("nth") + F.col("before"))
     )
     placed = ranked.join(F.broadcast(table), "length").where("rank >= low AND rank < high")
-    return placed.select(*pieces.columns, (F.col("sequence") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset")
+    shared = placed.select(*pieces.columns, (F.col("sequence") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset")
+    return shared.unionByName(alone)
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:

@@ -41,16 +41,15 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.with_checksums(token_store.read_tokens(spark, path))
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Encode documents and pack them into sequences; one row for each piece with its place and checksum."""
-    pieces = stage(packing.token_pieces(docs, _tokenizer(BYTE_TOKENIZER), BYTE_END, SEQUENCE_TOKENS), "pieces")
-    summed = stage(token_store.with_checksums(pieces), "summed_pieces")
-    return packing.place_pieces(summed, SEQUENCE_TOKENS)
+def pack(docs: DataFrame, summed: bool = False) -> DataFrame:
+    """Encode documents and pack them into sequences; one row for each piece with its place and its ids, or their checksum."""
+    pieces = stage(packing.token_pieces(docs, _tokenizer(BYTE_TOKENIZER), BYTE_END, SEQUENCE_TOKENS, summed), "pieces")
+    return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    return pack(_table(spark, folder, "documents"))
+    return pack(_table(spark, folder, "documents"), summed=True)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,3 +78,18 @@ def test_token_counts_of_odd_documents(odd_docs, no_docs, tokenizers):
     found = {r.doc_id: r.n_tokens for r in count_tokens(odd_docs, file).collect()}
     assert found[0] == found[1] == 0 and found[5] == found[6] == 6 and len(found) == 10
     assert count_tokens(no_docs, file).count() == 0
+
+
+def test_markers_in_texts_are_encoded_as_the_tokenizer_does(tokenizers):
+    texts = ["a <|endoftext|> b", "a<|endoftext|>", "<|startoftext|> Word  two", "plain words, here.\n And more", "x <|endof text|>"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(tokenizers, name)
+        plain = Tokenizer.from_file(path)
+        ids = [np.frombuffer(found, "<u4").tolist() for found in Encoder(path).encode(texts)]
+        assert ids == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_checksums_are_those_of_the_pieces(odd_docs, tokenizers):
+    file = os.path.join(tokenizers, "byte_bpe_50k.json")
+    ids, sums = (packing.token_pieces(odd_docs, file, 0, 128, summed).collect() for summed in (False, True))
+    assert [tuple(r) for r in sums] == [(*r[:4], zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in ids]
