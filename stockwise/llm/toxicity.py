@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.text import bounded_sample
@@ -32,7 +32,7 @@ _WEIGHTS = 1 << 17
 _WINDOW = 24
 #: Words whose weights a worker remembers before it starts afresh.
 _REMEMBERED = 500_000
-_TOKENS_AT_ONCE = 1_000_000
+_TOKENS_AT_ONCE = 200_000
 
 
 def _features(word: str) -> list[int]:
@@ -119,24 +119,27 @@ def toxic_words(pieces: DataFrame) -> list[str]:
     sizes = {r["toxic"]: r["n"] for r in pieces.groupBy("toxic").agg(F.count_distinct("doc_id").alias("n")).collect()}
     if len(sizes) < 2:
         return []
+    share = sizes[1] / (sizes[0] + sizes[1])
+    by_text = pieces.select("toxic", "doc_id", F.explode("words").alias("word")).distinct()
+    counts = stage(
+        by_text.groupBy("word").agg(F.sum("toxic").alias("inside"), F.sum(1 - F.col("toxic")).alias("outside")), "word_counts"
+    )
+    enough = math.log(100.0 * max(1, counts.count()))
+
+    def telling(seen: Column) -> Column:
+        outside, both = F.col("outside"), seen + F.col("outside")
+        elsewhere = F.when(outside > 0, outside * F.log(outside / both / (1 - share))).otherwise(0)
+        often = seen * sizes[0] >= 20 * outside * sizes[1]
+        return (seen >= 4) & often & (seen * F.log(seen / both / share) + elsewhere >= enough)
+
     left = F.concat(F.array("before"), F.slice("words", 1, F.size("words") - 1))
     right = F.concat(F.slice("words", 2, F.size("words")), F.array("after"))
     places = F.arrays_zip(left.alias("left"), F.col("words").alias("word"), right.alias("right"))
-    pairs = pieces.select("toxic", "doc_id", F.explode(places).alias("place")).select("toxic", "doc_id", "place.*")
-    toxic = F.col("toxic") == 1
-    counts = pairs.groupBy("word").agg(
-        F.least(F.count_distinct(F.when(toxic, F.col("left"))), F.count_distinct(F.when(toxic, F.col("right")))).alias("surroundings"),
-        F.count_distinct(F.when(toxic, F.col("doc_id"))).alias("inside"),
-        F.count_distinct(F.when(~toxic, F.col("doc_id"))).alias("outside"),
+    around = pieces.where("toxic = 1").select(F.explode(places).alias("place")).select("place.*")
+    different = around.join(counts.where(telling(F.col("inside"))), "word").groupBy("word", "inside", "outside").agg(
+        F.count_distinct("left").alias("lefts"), F.count_distinct("right").alias("rights")
     )
-    counts = stage(counts, "word_counts")
-    share = sizes[1] / (sizes[0] + sizes[1])
-    seen = F.least("surroundings", "inside")
-    both = seen + F.col("outside")
-    ratio = seen * F.log(seen / both / share) + F.when(F.col("outside") > 0, F.col("outside") * F.log(F.col("outside") / both / (1 - share))).otherwise(0)
-    often = seen * sizes[0] >= 20 * F.col("outside") * sizes[1]
-    chosen = counts.where((seen >= 4) & often & (ratio >= math.log(100.0 * max(1, counts.count())))).select("word")
-    return sorted(r["word"] for r in chosen.collect())
+    return sorted(r["word"] for r in different.where(telling(F.least("inside", "lefts", "rights"))).select("word").collect())
 
 
 def fit(chosen: list[list[str]], lexicon: set[str], steps: int = 80) -> ToxicityModel:
@@ -221,25 +224,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
-            words = [TOKEN.findall(t.lower()) for t in texts]
-            chances: list[np.ndarray] = []
+            scores, spans = [], []
             group: list[list[str]] = []
             waiting = 0
-            for found in words:
-                group.append(found)
-                waiting += len(found)
-                if waiting >= _TOKENS_AT_ONCE:
-                    chances += model.marginals(group)
-                    group, waiting = [], 0
-            chances += model.marginals(group)
-            scores = np.array([c.max() if len(c) else 0.0 for c in chances])
-            spans = [
-                [{"start": a, "end": b} for a, b in _spans(t, c)] if s >= THRESHOLD else []
-                for t, c, s in zip(texts, chances, scores)
-            ]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "score": scores, "predicted": (scores >= THRESHOLD).astype(np.int32), "spans": spans}
-            )
+            for i, text in enumerate(texts):
+                group.append(TOKEN.findall(text.lower()))
+                waiting += len(group[-1])
+                if waiting < _TOKENS_AT_ONCE and i + 1 < len(texts):
+                    continue
+                for place, chances in enumerate(model.marginals(group), i + 1 - len(group)):
+                    scores.append(float(chances.max()) if len(chances) else 0.0)
+                    toxic = _spans(texts[place], chances) if scores[-1] >= THRESHOLD else []
+                    spans.append([{"start": start, "end": end} for start, end in toxic])
+                group, waiting = [], 0
+            predicted = (np.array(scores) >= THRESHOLD).astype(np.int32)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "predicted": predicted, "spans": spans})
 
     schema = "doc_id long, score double, predicted int, spans array<struct<start: int, end: int>>"
     return docs.select("doc_id", "text").mapInPandas(predict, schema)
