@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ _WEIGHTS = 1 << 17
 _WINDOW = 24
 #: Words whose weights a worker remembers before it starts afresh.
 _REMEMBERED = 500_000
-_TOKENS_AT_ONCE = 200_000
+#: Texts and words that a worker handles at once.
+_TEXTS_AT_ONCE, _TOKENS_AT_ONCE = 1000, 200_000
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _features(word: str) -> list[int]:
@@ -221,24 +224,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text. NULL texts and texts without letters have score 0 and no spans.
     """
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            scores, spans = [], []
-            group: list[list[str]] = []
-            waiting = 0
-            for i, text in enumerate(texts):
-                group.append(TOKEN.findall(text.lower()))
-                waiting += len(group[-1])
-                if waiting < _TOKENS_AT_ONCE and i + 1 < len(texts):
-                    continue
-                for place, chances in enumerate(model.marginals(group), i + 1 - len(group)):
-                    scores.append(float(chances.max()) if len(chances) else 0.0)
-                    toxic = _spans(texts[place], chances) if scores[-1] >= THRESHOLD else []
-                    spans.append([{"start": start, "end": end} for start, end in toxic])
-                group, waiting = [], 0
-            predicted = (np.array(scores) >= THRESHOLD).astype(np.int32)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "predicted": predicted, "spans": spans})
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
+                batch = whole.slice(at, _TEXTS_AT_ONCE)
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                scores, spans = [], []
+                group: list[list[str]] = []
+                waiting = 0
+                for i, text in enumerate(texts):
+                    group.append(TOKEN.findall(text.lower()))
+                    waiting += len(group[-1])
+                    if waiting < _TOKENS_AT_ONCE and i + 1 < len(texts):
+                        continue
+                    for place, chances in enumerate(model.marginals(group), i + 1 - len(group)):
+                        scores.append(float(chances.max()) if len(chances) else 0.0)
+                        toxic = _spans(texts[place], chances) if scores[-1] >= THRESHOLD else []
+                        spans.append([{"start": start, "end": end} for start, end in toxic])
+                    group, waiting = [], 0
+                predicted = pa.array([int(score >= THRESHOLD) for score in scores], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(scores, pa.float64()), predicted, pa.array(spans, _SPANS)],
+                    names=["doc_id", "score", "predicted", "spans"],
+                )
 
     schema = "doc_id long, score double, predicted int, spans array<struct<start: int, end: int>>"
-    return docs.select("doc_id", "text").mapInPandas(predict, schema)
+    return docs.select("doc_id", "text").mapInArrow(predict, schema)
