@@ -32,7 +32,7 @@ THRESHOLD = 0.7
 _WEIGHTS = 1 << 17
 _WINDOW = 24
 #: Words whose weights a worker remembers before it starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 #: Texts and words that a worker handles at once.
 _TEXTS_AT_ONCE, _TOKENS_AT_ONCE = 1000, 200_000
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
