@@ -7,18 +7,21 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwise.config import SERIES_KEY
+from stockwise.config import NO_PRODUCTION, PANEL_KEY, SERIES_KEY
 from stockwise.functions import strip
 from stockwise.operators import dashboard as dash
 from stockwise.operators import evaluate as ev
-from stockwise.operators import replenishment
+from stockwise.operators import depots, quarantine, replenishment
 from stockwise.operators.panel import panel_weeks
-from stockwise.operators.upcoming import upcoming_demand, upcoming_risk
+from stockwise.operators.upcoming import accuracy_by_weeks_ahead, last_years_plan, upcoming_demand, upcoming_risk
 from stockwise.plans import jobs
 from stockwise.plans.inputs import Inputs
-from stockwise.sources.publish import replace
+from stockwise.sources.publish import publish, replace, write_version
+from stockwise.sources.tables import DataCheckError, stage
 
 
 def stocked_pair_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,6 +67,69 @@ def upcoming_stock_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace(upcoming_risk(i.stock, i.equipment, forecast, _next_week(i)), source_dir, "upcoming_stock_risk")
 
 
+def upcoming_forecast_accuracy(spark: SparkSession, source_dir: str, origins: int = 4) -> DataFrame:
+    """How far ahead the ten-week forecast can be trusted, measured from past dates ten weeks apart."""
+    i = Inputs(spark, source_dir)
+    dates = [_next_week(i) - dt.timedelta(weeks=10 * k) for k in range(1, origins + 1)]
+    # The first weeks are too few to learn from.
+    dates = [d for d in dates if d > panel_weeks(*i.week_bounds)[0] + dt.timedelta(weeks=1)]
+    if not dates:
+        raise DataCheckError("the panel is too short to look back ten weeks")
+    return accuracy_by_weeks_ahead(stage(i.panel, "panel"), dates)
+
+
+def planned_production_forecast(spark: SparkSession, source_dir: str, plan: DataFrame | None = None, origin: dt.date | None = None) -> DataFrame:
+    """Expected demand for the ten weeks from ``origin`` on, given the productions planned at each depot.
+
+    ``plan`` has one row for each location_id and week_start_date, with
+    production_count, production_type and production_size; by default it is
+    what each depot had a year earlier."""
+    i = Inputs(spark, source_dir)
+    panel, origin = stage(i.panel, "panel"), origin or _next_week(i)
+    plan = stage(last_years_plan(panel, origin) if plan is None else plan, "production_plan")
+    context = ["production_count", "production_type", "production_size"]
+    forecast = upcoming_demand(panel, origin, plan=plan).drop("weeks_ahead")
+    planned = forecast.join(plan.select("location_id", "week_start_date", *context), ["location_id", "week_start_date"], "left")
+    planned = planned.fillna({"production_count": 0, "production_type": NO_PRODUCTION, "production_size": NO_PRODUCTION})
+    return replace(planned.select(*PANEL_KEY, *context, "forecast_units"), source_dir, "planned_production_forecast")
+
+
+def depot_assortment_review(spark: SparkSession, source_dir: str, recent_weeks: int = 12) -> DataFrame:
+    """Equipment that a depot is asked for but doesn't stock, and stock that nobody asks for."""
+    i = Inputs(spark, source_dir)
+    recent_from = panel_weeks(*i.week_bounds)[-recent_weeks:][0]
+    return depots.assortment_review(i.panel, i.raw("stock_snapshot"), i.equipment, recent_from)
+
+
+def depot_replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each depot must order now, by its own delivery times and net of what is on order; written as a table."""
+    i = Inputs(spark, source_dir)
+    rates, errors = ev.average_forecast_demand(i.holdout), ev.error_by_category(i.holdout, i.equipment)
+    plan = depots.replenishment_plan(i.raw("stock_snapshot"), i.raw("replenishment_orders"), i.equipment, rates, errors)
+    return replace(plan, source_dir, "depot_replenishment")
+
+
+def clean_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the four raw tables from their good lines and set the others aside, with the reason.
+
+    The clean tables and one table of quarantined lines for each raw table with
+    value rules are published together, or none. Returns one row per
+    quarantined line and broken rule."""
+    i = Inputs(spark, source_dir)
+    versions, found = {}, []
+    for name, (table, clean, rules) in jobs.CLEANERS.items():
+        lines = quarantine.judged(i.raw(name), rules())
+        versions[table] = write_version(clean(quarantine.good(lines)), source_dir, table)
+        if rules():
+            aside = f"quarantined_{name}"
+            versions[aside] = write_version(quarantine.bad(lines), source_dir, aside)
+    tables = publish(spark, source_dir, versions)
+    for name in jobs.CLEANERS:
+        if f"quarantined_{name}" in tables:
+            found.append(quarantine.findings(tables[f"quarantined_{name}"], name))
+    return reduce(DataFrame.unionByName, found)
+
+
 FOREST_FORECASTS = ("naive_forecast", "ma4_forecast", "rf_forecast")
 
 

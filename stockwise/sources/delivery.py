@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwise.sources.publish import publish, write_version
-from stockwise.sources.raw import raw_path
+from stockwise.sources.raw import RAW_TABLES, raw_path
 from stockwise.sources.schemas import RAW_SCHEMAS
 
 
@@ -42,7 +42,10 @@ def read_delivered(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def load_delivery(spark: SparkSession, delivery_dir: str, source_dir: str, schemas: dict[str, StructType] = RAW_SCHEMAS) -> dict[str, DataFrame]:
+DELIVERED = {name: RAW_SCHEMAS[name] for name in RAW_TABLES}
+
+
+def load_delivery(spark: SparkSession, delivery_dir: str, source_dir: str, schemas: dict[str, StructType] = DELIVERED) -> dict[str, DataFrame]:
     """Load ``<table>.csv`` of every table in ``delivery_dir`` and publish all as ``raw/<table>`` of ``source_dir``.
 
     Every line is parsed before anything is published, so a malformed one

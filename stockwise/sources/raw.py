@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from stockwise.sources.schemas import RAW_SCHEMAS
 from stockwise.sources.storage import exists
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+#: Tables of the demand delivery. Orders come from purchasing, and only the jobs that read them need them.
+RAW_TABLES = tuple(name for name in RAW_SCHEMAS if name != "replenishment_orders")
 
 
 # Field values read as missing from CSV deliveries, besides the empty field.

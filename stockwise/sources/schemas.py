@@ -43,6 +43,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "stock_snapshot": _schema(
         ("sku_id", S), ("location_id", S), ("on_hand_qty", L), ("counted_at", TS), ("line_no", L),
     ),
+    "replenishment_orders": _schema(
+        ("order_line_id", L), ("sku_id", S), ("location_id", S), ("ordered_on", DT), ("units_ordered", L), ("received_on", DT),
+    ),
 }
 
 # Clean star schema.
