@@ -1,24 +1,23 @@
 """A hierarchical Pitman-Yor language model over words.
 
-Every frequent word is a context with a restaurant of its own: the words that
-follow it are customers, and each table orders from the restaurant above, which
-all contexts share. Words after rarer contexts are customers of the shared
-restaurant directly. Its base is diffuse, so whatever it gives to new tables is
-the probability of a word not seen in training.
+Every word seen in training is a context with a restaurant of its own: the
+words that follow it are customers, and each table orders from the restaurant
+above, which all contexts share. Its base is diffuse, so whatever it gives to
+new tables is the probability of a word not seen in training. All such words are
+one class: the model says how likely any of them is, not which.
 
 The seating is sampled by Gibbs sweeps. In a sweep, the customers of one word in
 one context are seated anew, given all other tables as the last sweep left them,
-so words can be seated in parallel and only one number for each context is
-shared. Predictive probabilities are averaged over the sweeps after the first.
+so pairs of words can be seated in parallel. A pair seen once has one table
+whatever is drawn, so only the others are seated. Predictive probabilities are
+averaged over the sweeps.
 
-Contexts are words that make up at least CONTEXT_SHARE of all training tokens,
-so there are never more than 1 / CONTEXT_SHARE; all else grows with the corpus
-and stays in tables.
+Counts and tables are rows keyed by context and word; nothing that grows with
+the corpus is held by the driver or by one task.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,51 +30,51 @@ from pyspark.sql import functions as F
 from stockwise.llm.text import ascii_words
 from stockwise.sources.tables import stage
 
-CONTEXT_SHARE = 0.001
 STRENGTH = 1.0
 SWEEPS = 4
-#: Counts that a task holds before it passes them on.
-_HELD = 400_000
-#: Characters of text scored together; their distinct words are looked up once.
-_CHUNK = 8_000_000
+#: Characters of text whose distinct words and pairs are counted or looked up together.
+_CHUNK = 16_000_000
 _END = b" "  # no word has a space
+#: Stands for the context in rows that tell of a word alone; no word has this key.
+_ALONE = 0
 
 
-def _key(word: bytes) -> int:
-    """Words are known by a signed 64-bit hash."""
-    return int(np.uint64(xxhash.xxh64_intdigest(word)).astype(np.int64))
+def _numbered(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of the distinct words, every token and the one before it as places among them, and the texts' sizes.
 
+    A key is a signed 64-bit hash. Each text ends with an end token, which is
+    also the context of the next text's first word."""
+    places: dict[bytes, int] = {_END: 0}
+    flat = [np.zeros(1, dtype=np.int64)]
+    for text in texts:
+        flat.append(np.array([*(places.setdefault(w, len(places)) for w in ascii_words(text)), 0], dtype=np.int64))
+    token = np.concatenate(flat)
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, places), dtype=np.uint64, count=len(places)).astype(np.int64)
+    return keys, token[1:], token[:-1], np.array([len(x) for x in flat[1:]], dtype=np.int64)
 
-def _tokens(text: str | None) -> list[bytes]:
-    return [*ascii_words(text), _END]
 
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """(context, word, n): how often each word follows each other one."""
 
-def _counts(docs: DataFrame, contexts: dict[bytes, int] | None = None) -> DataFrame:
-    """(word, context, n): how often each word occurs, or, with contexts, how often after each of them."""
-
-    def rows(counts: Counter) -> pd.DataFrame:
-        pairs = [(_key(word), context) for word, context in counts] if contexts else [(_key(word), -1) for word in counts]
-        frame = pd.DataFrame(pairs, columns=["word", "context"])
-        return frame.assign(n=np.fromiter(counts.values(), dtype="int64", count=len(counts)))
+    def rows(texts: list[str | None]) -> pd.DataFrame:
+        keys, token, before, _ = _numbered(texts)
+        pair, n = np.unique(before * len(keys) + token, return_counts=True)
+        return pd.DataFrame({"context": keys[pair // len(keys)], "word": keys[pair % len(keys)], "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter = Counter()
+        held, characters = [], 0
         for batch in batches:
             for text in batch["text"]:
-                tokens = _tokens(text)
-                if contexts:
-                    before = map(contexts.get, [_END, *tokens])
-                    held.update([(word, c) for word, c in zip(tokens, before) if c is not None])
-                else:
-                    held.update(tokens)
-                if len(held) > _HELD:
+                held.append(text)
+                characters += len(text or "")
+                if characters > _CHUNK:
                     yield rows(held)
-                    held.clear()
+                    held, characters = [], 0
         if held:
             yield rows(held)
 
-    found = docs.select("text").mapInPandas(count, "word long, context int, n long")
-    return found.groupBy("word", "context").agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInPandas(count, "context long, word long, n long")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> float:
@@ -84,34 +83,22 @@ def _discount(counts: DataFrame) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def _frequent(docs: DataFrame, counts: DataFrame, total: int) -> dict[bytes, int]:
-    """The contexts, numbered. Their spelling is read back from the documents by hash."""
-    keys = {r["word"] for r in counts.where(F.col("n") >= CONTEXT_SHARE * total).select("word").collect()}
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        missing, seen = set(keys), set()
-        for batch in batches:
-            for text in batch["text"]:
-                if not missing:
-                    break
-                new = set(_tokens(text)) - seen
-                found = [w for w in new if _key(w) in missing]
-                seen = new if len(seen) > _HELD else seen | new
-                missing.difference_update(map(_key, found))
-                if found:
-                    yield pd.DataFrame({"spelling": found})
-
-    found = docs.select("text").mapInPandas(spell, "spelling binary").distinct().collect()
-    return {word: i for i, word in enumerate(sorted(bytes(r["spelling"]) for r in found))}
+def _drawn(seeds: np.ndarray, step: int) -> np.ndarray:
+    """A number from 0 to 1 for each seed and step: the same however the rows are dealt to tasks."""
+    x = seeds.astype(np.uint64) + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, step: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, fresh: np.ndarray, step: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
     """Number of tables after seating customers of one dish one after another.
 
     A customer opens a table with weight ``fresh`` + ``step`` for each table
     that the dish has, or joins one with weight customers - discount x tables.
-    Late customers change these weights little and are drawn together, about 3%
-    of those seated at a time.
+    Late customers change these weights little and are seated together, about 3%
+    of those seated at a time; the tables that they open are as many as
+    expected, rounded up or down at random.
     """
     tables = np.ones(len(customers), dtype=np.int64)
     at = np.flatnonzero(customers > 1)
@@ -120,159 +107,133 @@ def seat(customers: np.ndarray, fresh: np.ndarray, step: np.ndarray, discount: f
         together = np.minimum(1 + seated // 32, customers[at] - seated)
         new = fresh[at] + step[at] * tables[at]
         old = seated - discount * tables[at]
-        tables[at] += rng.binomial(together, new / (new + old))
+        tables[at] += np.floor(together * new / (new + old) + _drawn(seeds[at], seated)).astype(np.int64)
         seated += 1 + seated // 32
         at = at[customers[at] > seated]
     return tables
 
 
 class PitmanYor:
-    """The trained model: a table of words, and a few numbers for each context and sweep."""
+    """The trained model: a table of words, a table of pairs, and a few numbers for each sweep."""
 
     def __init__(self, docs: DataFrame, seed: int = 11):
-        """Train on docs (text string; a NULL text counts as empty). There must be at least one document."""
-        words = stage(_counts(docs), "word_counts")
-        self.total, self.distinct = words.agg(F.sum("n"), F.count(F.lit(1))).first()
-        if not self.total:
-            raise ValueError("a language model needs at least one training document")
-        self.contexts = _frequent(docs, words, self.total)
-        pairs = stage(_counts(docs, self.contexts), "pair_counts") if self.contexts else words.limit(0)
-        self.word_discount, self.discount = _discount(words), _discount(pairs)
-        size = len(self.contexts)
-        self.customers = np.zeros(size)
-        for r in pairs.groupBy("context").agg(F.sum("n").alias("n")).collect():
-            self.customers[r["context"]] = r["n"]
-        after = pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("after"))
-        self.words = stage(
-            words.select("word", F.col("n").alias("count"))
-            .join(after, "word", "left")
-            .select(
-                "word",
-                "count",
-                F.coalesce("after.context", F.expr("cast(array() AS array<int>)")).alias("context"),
-                F.coalesce("after.n", F.expr("cast(array() AS array<bigint>)")).alias("n"),
-            )
-            .withColumn("tables", F.transform("n", lambda _: F.lit(1).cast("long")))
-            .withColumn("alone", F.expr("cast(array() AS array<double>)"))
-            .withColumn("chance", F.transform("n", lambda _: F.lit(0.0))),
+        """Train on docs (text string; a NULL text counts as empty). Without documents, every word is unseen."""
+        pairs = stage(_pair_counts(docs), "pair_counts")
+        once = F.count_if(F.col("n") == 1)
+        words = pairs.groupBy("word").agg(F.sum("n").alias("count"), once.alias("once"))
+        after = pairs.groupBy(F.col("context").alias("word")).agg(once.alias("once_after"))
+        # Every token is also the context of the next one, so both have the same words and counts.
+        words = stage(words.join(after, "word"), "word_counts")
+        total, distinct, single = words.agg(F.sum("count"), F.count(F.lit(1)), F.sum("once")).first()
+        self.total, self.distinct = total or 0, distinct
+        self.discount, word_discount = _discount(pairs), _discount(words.select(F.col("count").alias("n")))
+
+        repeated = stage(
+            pairs.where("n > 1")
+            .join(words.select("word", "once"), "word")
+            .join(words.select(F.col("word").alias("context"), "once_after"), "context")
+            .withColumn("tables_0", F.lit(1).cast("long")),
             "seating",
         )
-        self.back_off: list[np.ndarray] = []
-        self.unseen: list[float] = []
+        shared = []
         for sweep in range(SWEEPS + 1):
-            self._sweep(sweep, seed + sweep)
-
-    def _sweep(self, sweep: int, seed: int) -> None:
-        """Note the predictive probabilities of the present seating (not of the first), then seat all words anew."""
-        tables = np.zeros(len(self.contexts))
-        for r in self.words.select(F.explode(F.arrays_zip("context", "tables")).alias("x")).groupBy("x.context").agg(F.sum("x.tables").alias("n")).collect():
-            tables[r["context"]] = r["n"]
-        shared = STRENGTH + self.total - self.customers.sum() + tables.sum()
-        back_off = (STRENGTH + self.discount * tables) / (STRENGTH + self.customers)
-        if sweep:
-            self.back_off.append(back_off)
-            self.unseen.append((STRENGTH + self.word_discount * self.distinct) / shared)
-        discount, word_discount, customers = self.discount, self.word_discount, self.customers
-
-        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = repeated.agg(F.sum(f"tables_{sweep}")).first()[0] or 0
+            shared.append(STRENGTH + (single or 0) + tables)
+            if sweep < SWEEPS:
+                repeated = self._sweep(repeated, sweep, shared[-1], word_discount, seed + sweep)
+        self.unseen = [(STRENGTH + word_discount * distinct) / s for s in shared[1:]]
+
+        sweeps = range(1, SWEEPS + 1)
+        of_word = repeated.groupBy("word").agg(*[F.sum(f"tables_{s}").alias(f"of_{s}") for s in sweeps])
+        within = repeated.groupBy(F.col("context").alias("word")).agg(*[F.sum(f"tables_{s}").alias(f"in_{s}") for s in sweeps])
+        tables_of = lambda s: F.col("once") + F.coalesce(f"of_{s}", F.lit(0))
+        tables_in = lambda s: F.col("once_after") + F.coalesce(f"in_{s}", F.lit(0))
+        known = words.join(of_word, "word", "left").join(within, "word", "left").select(
+            F.lit(_ALONE).cast("long").alias("context"),
+            "word",
+            F.col("count").cast("double").alias("held"),
+            F.array(*[(tables_of(s) - word_discount) / shared[s] for s in sweeps]).alias("alone"),
+            F.array(*[(STRENGTH + self.discount * tables_in(s)) / (STRENGTH + F.col("count")) for s in sweeps]).alias("back_off"),
+        )
+        mean_tables = sum((F.col(f"tables_{s}") for s in sweeps), F.lit(0)) / SWEEPS
+        held = repeated.select("context", "word", (F.col("n") - self.discount * mean_tables).alias("held"))
+        held = held.unionByName(pairs.where("n = 1").select("context", "word", F.lit(1 - self.discount).alias("held")))
+        #: (context, word, held): customers of a pair less the discount of its tables. Rows with context _ALONE
+        #: tell of a word its count, its probability without context, and what its own restaurant passes on, by sweep.
+        self.rows = held.unionByName(stage(known, "words"), allowMissingColumns=True)
+
+    def _sweep(self, repeated: DataFrame, sweep: int, shared: float, word_discount: float, seed: int) -> DataFrame:
+        """Seat the customers of every pair anew, given the tables of the last sweep."""
+        last, discount = f"tables_{sweep}", self.discount
+        alone = (F.col("once") + F.col("of_word") - word_discount) / shared
+        weighed = (
+            repeated.join(repeated.groupBy("word").agg(F.sum(last).alias("of_word")), "word")
+            .join(repeated.groupBy("context").agg(F.sum(last).alias("within")), "context")
+            .withColumn("fresh", (STRENGTH + discount * (F.col("once_after") + F.col("within") - F.col(last))) * alone)
+            .withColumn("step", discount * alone)
+            .withColumn("seed", F.xxhash64("context", "word", F.lit(seed)))
+        )
+
+        def seated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                lists = batch.column("context")
-                sizes = np.diff(lists.offsets.to_numpy())
-                row = np.repeat(np.arange(batch.num_rows), sizes)
-                context, n, t, chance = (batch.column(c).flatten().to_numpy() for c in ("context", "n", "tables", "chance"))
-                direct = batch.column("count").to_numpy() + np.bincount(row, t - n, minlength=batch.num_rows)
-                alone = (direct - word_discount) / shared
-                before = batch.column("alone").to_pylist()
-                if sweep:
-                    chance = chance + ((n - discount * t) / (STRENGTH + customers[context]) + back_off[context] * alone[row]) / SWEEPS
-                    before = [[*x, a] for x, a in zip(before, alone.tolist())]
-                if sweep < SWEEPS:
-                    rng = np.random.default_rng([seed, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF] if batch.num_rows else seed)
-                    weight = alone[row]
-                    t = seat(n, (STRENGTH + discount * (tables[context] - t)) * weight, discount * weight, discount, rng)
-                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                as_lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (context, n, t, chance)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("word"), batch.column("count"), *as_lists[:3], pa.array(before, pa.list_(pa.float64())), as_lists[3]],
-                    names=["word", "count", "context", "n", "tables", "alone", "chance"],
-                )
-
-        schema = "word long, count long, context array<int>, n array<long>, tables array<long>, alone array<double>, chance array<double>"
-        self.words = stage(self.words.mapInArrow(step, schema), "seating")
+                n, fresh, step, seeds = (batch[c].to_numpy() for c in ("n", "fresh", "step", "seed"))
+                yield batch[columns].assign(tables=seat(n, fresh, step, discount, seeds))
+
+        columns = repeated.columns
+        schema = ", ".join(f"{c} long" for c in [*columns, "tables"])
+        found = weighed.select(*columns, "fresh", "step", "seed").mapInPandas(seated, schema)
+        return stage(found.withColumnRenamed("tables", f"tables_{sweep + 1}"), "seating")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Log10 probability of every whole text of docs (doc_id long, text string; a NULL text counts as empty).
 
         Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
         training), train_tokens, base_score (of a unigram model with 0.1 added
-        to each count) and score. Texts are dealt into chunks, and each chunk
-        looks up its distinct words.
+        to each count) and score, one row for each row of docs. Texts are dealt
+        into chunks, and each chunk looks up its distinct words and pairs.
         """
         characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-        chunk = F.pmod(F.xxhash64("doc_id"), F.lit(characters // _CHUNK + 1)).alias("chunk")
+        chunk = F.pmod(F.xxhash64("doc_id"), F.lit(characters // _CHUNK + 1)).cast("int").alias("chunk")
         dealt = docs.select(chunk, "doc_id", "text").repartition("chunk")
-        total, distinct = self.total, self.distinct
-        contexts, back_off, unseen = self.contexts, np.array(self.back_off), np.array(self.unseen)
+        total, distinct, unseen = self.total, self.distinct, np.array(self.unseen)
 
-        def distinct_words(group: pa.Table) -> pa.Table:
-            words = {w for text in group["text"].to_pylist() for w in ascii_words(text)} | {_END}
-            keys = np.fromiter(map(_key, words), dtype=np.int64, count=len(words))
-            return pa.table({"chunk": np.full(len(keys), group["chunk"][0].as_py()), "word": keys})
+        def wanted(texts: pa.Table) -> pa.Table:
+            keys, token, before, _ = _numbered(texts["text"].to_pylist())
+            pair = np.unique(before * len(keys) + token)
+            context = np.concatenate([keys[pair // len(keys)], np.full(len(keys), _ALONE)])
+            number = np.full(len(context), texts["chunk"][0].as_py(), dtype=np.int32)
+            return pa.table({"chunk": number, "context": context, "word": np.concatenate([keys[pair % len(keys)], keys])})
 
         def score(texts: pa.Table, model: pa.Table) -> pa.Table:
-            places: dict[bytes, int] = {_END: 0}
-            sizes, flat = [], []
-            for text in texts["text"].to_pylist():
-                tokens = _tokens(text)
-                sizes.append(len(tokens))
-                flat.append(np.fromiter((places.setdefault(w, len(places)) for w in tokens), dtype=np.int64, count=len(tokens)))
-            if not sizes:
-                return pa.table({n: pa.array([], t) for n, t in zip(names, types)})
-            token = np.concatenate(flat)
-            keys = np.fromiter(map(_key, places), dtype=np.int64, count=len(places))
-            order = np.argsort(keys)
-            model = model.combine_chunks()
-            row = order[np.searchsorted(keys, model["word"].to_numpy(), sorter=order)]  # place of each model row's word
-            count = np.zeros(len(places))
-            count[row] = model["count"].to_numpy()
-            alone = np.tile(unseen, (len(places), 1))
-            if len(row):
-                alone[row] = np.stack(model["alone"].to_numpy())
-            here = np.full(len(places), -1)
-            for word, number in contexts.items():
-                if word in places:
-                    here[places[word]] = number
-            before = here[np.concatenate([[0], token[:-1]])]  # after the end of one text comes the start of the next
-            chance = alone.mean(axis=1)[token]
-            known = before >= 0
-            if known.any():
-                chance[known] = (back_off[:, before[known]].T * alone[token[known]]).mean(axis=1)
-                lists = model["context"]
-                lengths = np.array([len(x) for x in lists.to_numpy()], dtype=np.int64)
-                pair = np.repeat(row, lengths) * len(contexts) + np.concatenate([*lists.to_numpy(), np.empty(0)]).astype(np.int64)
-                found = np.concatenate([*model["chance"].to_numpy(), np.empty(0)])
-                by_pair = np.argsort(pair)
-                pair, found = pair[by_pair], found[by_pair]
-                wanted = token * len(contexts) + before
-                at = np.searchsorted(pair, wanted).clip(max=max(0, len(pair) - 1))
-                if len(pair):
-                    hit = known & (pair[at] == wanted)
-                    chance[hit] = found[at[hit]]
-            starts = np.cumsum([0, *sizes[:-1]])
-            base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))[token]
+            keys, token, before, sizes = _numbered(texts["text"].to_pylist())
+            size, order = len(keys), np.argsort(keys)
+            context, word, held = (model[c].to_numpy() for c in ("context", "word", "held"))
+            place = lambda found: order[np.searchsorted(keys, found, sorter=order)]
+            single = context == _ALONE
+            known = place(word[single])
+            count, alone, back_off = np.zeros(size), np.tile(unseen, (size, 1)), np.ones((size, SWEEPS))
+            count[known] = held[single]
+            for values, column in ((alone, "alone"), (back_off, "back_off")):
+                values[known] = model[column].combine_chunks().flatten().to_numpy().reshape(-1, SWEEPS)
+
+            pair, at = np.unique(before * size + token, return_inverse=True)
+            customers = np.zeros(len(pair))
+            customers[np.searchsorted(pair, place(context[~single]) * size + place(word[~single]))] = held[~single]
+            first, second = pair // size, pair % size
+            chance = customers / (STRENGTH + count[first]) + (back_off[first] * alone[second]).mean(axis=1)
+            base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
+            starts = np.cumsum(sizes) - sizes
             columns = [
-                texts["doc_id"].to_numpy(),
-                np.array(sizes),
+                texts["doc_id"],
+                sizes,
                 np.add.reduceat((count > 0)[token].astype(np.int64), starts),
                 np.full(len(sizes), total),
-                np.add.reduceat(base, starts),
-                np.add.reduceat(np.log10(chance), starts),
+                np.add.reduceat(base[token], starts),
+                np.add.reduceat(np.log10(chance)[at], starts),
             ]
-            return pa.table({n: pa.array(c, t) for n, c, t in zip(names, columns, types)})
+            return pa.table(dict(zip(("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"), columns)))
 
-        names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        types = [pa.int64()] * 4 + [pa.float64()] * 2
-        wanted = dealt.groupBy("chunk").applyInArrow(distinct_words, "chunk long, word long")
-        model = wanted.join(self.words.select("word", "count", "context", "alone", "chance"), "word")
+        asked = dealt.groupBy("chunk").applyInArrow(wanted, "chunk int, context long, word long")
+        found = asked.join(self.rows, ["context", "word"])
         schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-        return dealt.groupBy("chunk").cogroup(model.groupBy("chunk")).applyInArrow(score, schema)
+        return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(score, schema)
