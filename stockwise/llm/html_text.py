@@ -2,7 +2,8 @@
 
 A page is cut into blocks of text at block-level tags. The first pass decides
 what it can: blocks of menus, adverts, forms, comments and the like, and blocks
-made of links, are furniture; long blocks with many stop words are text. Where a
+made of links, are furniture; long blocks with many stop words are text, inside an
+article also if they are links. Where a
 page's long blocks have hardly any stop words, its language has no list, and all
 of them are text. The
 second pass gives each undecided block the label of the nearest decided ones in
@@ -35,6 +36,8 @@ _MARKS = frozenset(
     overlay pager pagination popup promo promotion promoted recommended related replies respond search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Of these, the words that name the topic of an article's section as often as a part of the page.
+_TOPICS = frozenset("banner login menu navigation search sharing social toolbar widget".split())
 #: The most frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     """a an and are as at be but by for from has he in is it not of on or that the this to was were which with you
@@ -76,7 +79,8 @@ def _is_furniture(name: str, attributes: str, inside_main: bool) -> bool:
     if not attributes:
         return False
     named = " ".join(_NAMED.findall(attributes)).lower()
-    return not _MARKS.isdisjoint(re.findall(r"[a-z]+", _BESIDE.sub(" ", named))) or bool(_HIDDEN.search(attributes))
+    marks = _MARKS - _TOPICS if inside_main else _MARKS
+    return not marks.isdisjoint(re.findall(r"[a-z]+", _BESIDE.sub(" ", named))) or bool(_HIDDEN.search(attributes))
 
 
 def blocks(html: str) -> list[Block]:
@@ -98,8 +102,10 @@ def blocks(html: str) -> list[Block]:
         linked = 0
 
     while True:
-        tag = _TAG.search(html, at)
-        text = html[at : tag.start() if tag else len(html)]
+        # Without this, every < of a broken page would be tried up to the page's end.
+        unended = html.find(">", at) < 0
+        tag = None if unended else _TAG.search(html, at)
+        text = html[at:].partition("<!--")[0] if unended else html[at : tag.start() if tag else len(html)]
         if text:
             parts.append(text)
             linked += len(text) if in_link else 0
@@ -133,7 +139,7 @@ def blocks(html: str) -> list[Block]:
         elif name in _BLOCKS:
             end_block()
             in_link = False
-            leaf = not closing and name not in ("html", "body") and _is_furniture(name, attributes, True)
+            leaf = not closing and name not in ("html", "body", "head") and _is_furniture(name, attributes, stack[-1][2])
     end_block()
     return found
 
@@ -142,7 +148,9 @@ def classify(page: list[Block]) -> None:
     """Set ``keep`` of every block: first by its own features, then by its decided neighbours."""
     long: list[tuple[Block, int, int]] = []  # with the numbers of stop words and words
     for block in page:
-        if block.furniture or block.linked >= LINKED * len(block.text):
+        if block.furniture:
+            block.keep = False
+        elif block.linked >= LINKED * len(block.text) and not (block.main and len(block.text) >= SHORT):
             block.keep = False
         elif len(block.text) >= SHORT:
             words = _WORD.findall(block.text.lower())

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 
 from stockwise.llm.text import bounded_sample
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts whose best language is ahead by less than this share of the next one's size are rejected, if they have
 #: ENOUGH characters to tell. Texts in a language that wasn't learned are seldom ahead by more, others seldom by less.
 NARROW = 0.08
@@ -47,8 +46,8 @@ def learn_languages(docs: DataFrame, documents: int = 300, characters: int = 400
     """A sample dictionary for each non-NULL ``lang`` of docs (doc_id, text, lang).
 
     The sample is bounded: at most ``documents`` texts of a language, each of
-    which gives a passage of ``characters``, fill up to ``size`` bytes. There
-    must be at least one labelled text.
+    which gives a passage of ``characters``, fill up to ``size`` bytes. Without
+    labelled texts nothing is learned, and every text is ``und``.
     """
     rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr(
         "doc_id", "lang", f"substring(text, 1 + greatest(0, length(text) - {characters}) div 2, {characters}) AS text"
@@ -88,7 +87,7 @@ def _compressors(learned: Dictionaries) -> list[tuple[str, zstandard.ZstdCompres
 
 def identify(text: str | None, learned: Dictionaries) -> tuple[str, float]:
     """The language with the smallest compressed size and its lead over the next, as a share of that one's size."""
-    if not text or not LETTER.search(text):
+    if not text or not learned or not any(map(str.isalpha, text)):
         return "und", 0.0
     plain = _plain(text)
     parts = [plain[i : i + _PART] for i in range(0, len(plain), _PART)]
@@ -101,8 +100,10 @@ def identify(text: str | None, learned: Dictionaries) -> tuple[str, float]:
 def identify_languages(docs: DataFrame, learned: Dictionaries) -> DataFrame:
     """(doc_id, lang_pred, score, rejected) for every whole text of docs (doc_id long, text string).
 
-    score is the lead over the second language, from 0 to 1. NULL texts and
-    texts without letters are ``und`` with score 0. They are rejected, and so
+    Every row has a result of its own, also if it is repeated; other columns
+    are ignored. score is the lead over the second language, from 0 to 1. NULL
+    texts and texts without letters are ``und`` with score 0, and all texts are if
+    no language was learned. They are rejected, and so
     are texts of at least ENOUGH characters with a lead under NARROW. Equal
     sizes go to the first language by name.
     """
