@@ -53,6 +53,16 @@ def test_repeats_are_those_of_a_search_of_all_windows(spark, block, many):
     assert all(r["n_bytes"] - len(r["kept"]) == sum(s["end"] - s["start"] for s in r["removed"]) for r in rows)
 
 
+def test_repeats_are_found_where_only_some_blocks_have_many_phrases(spark):
+    # Made-up texts share one passage with different neighbours: many of them in the first block, three in the second.
+    rng = random.Random(6)
+    shared = _letters(rng, 130)
+    docs = [(i, _letters(rng, 60) + shared + _letters(rng, 60)) for i in range(63)]
+    block = sum(len(text.encode()) for _, text in docs[:60])
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), block).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == _without_repeats(docs)
+
+
 def test_copied_rows_count_as_one_document(spark, odd_docs, no_docs):
     text = _letters(random.Random(1), 500)
     rows = remove_repeats(spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")).collect()
