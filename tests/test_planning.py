@@ -4,9 +4,13 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from stockwise.operators import replenishment
+from stockwise.operators import replenishment, upcoming
 from stockwise.operators.panel import panel_weeks
 from stockwise.operators.upcoming import upcoming_demand, upcoming_risk
 from stockwise.plans import planning
@@ -69,6 +73,38 @@ def test_upcoming_demand_beats_the_last_value_and_sees_no_later_week(spark, sf00
     assert upcoming_demand(changed, origin).exceptAll(found).isEmpty()
 
 
+def _panel(spark, skus, depots, weeks):
+    """A made-up panel with a production every third week."""
+    rng = random.Random(7)
+    rows = []
+    for w in range(weeks):
+        for d in range(depots):
+            busy = (w + d) % 3 == 0
+            context = (2, "Commercial", "Small") if busy else (0, "No Active Production", "No Active Production")
+            rows += [(f"s{k}", f"L{d}", dt.date(2024, 1, 1) + dt.timedelta(weeks=w), rng.randrange(4) + 3 * busy, *context) for k in range(skus)]
+    columns = "sku_id string, location_id string, week_start_date date, units_requested long, production_count long, production_type string, production_size string"
+    return spark.createDataFrame(rows, columns)
+
+
+def test_productions_meet_sums_not_every_example(spark, monkeypatch):
+    joined, with_plan = [], upcoming._with_plan
+    monkeypatch.setattr(upcoming, "_with_plan", lambda rows, plan: joined.append(rows.count()) or with_plan(rows, plan))
+    panel, origin = _panel(spark, 30, 2, 16), dt.date(2024, 4, 22)
+    found = upcoming_demand(panel, origin, plan=upcoming.last_years_plan(panel, origin))
+    assert found.count() == 30 * 2 * 10
+    assert joined == [2 * 15, 30 * 2 * 10]
+
+
+def test_regression_from_sums_is_that_of_the_rows(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 3)) * [1, 50, 0] + [2, 9, 0]
+    table = np.column_stack([np.ones(300), x, x @ [3, 0.1, 1] + rng.normal(size=300)])
+    rows = spark.createDataFrame(table[:, 1:].tolist(), "a double, b double, c double, label double")
+    model = LinearRegression(regParam=0.01, solver="normal").fit(VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows))
+    intercept, slopes = upcoming.ridge(table.T @ table, 0.01)
+    assert [intercept, *slopes] == pytest.approx([model.intercept, *model.coefficients], rel=1e-8)
+
+
 def test_stocked_pairs_have_all_weeks(spark, sf0001, scratch):
     found = planning.stocked_pair_panel(spark, sf0001)
     weeks = found.groupBy("sku_id", "location_id").count()
