@@ -15,6 +15,7 @@ from stockwise.operators.panel import panel_weeks
 from stockwise.operators.upcoming import upcoming_demand, upcoming_risk
 from stockwise.plans import planning
 from stockwise.plans.inputs import Inputs
+from stockwise.sources.tables import stage
 
 RECS = "sku_id string, location_id string, on_hand_qty long, reorder_point double, risk_status string, reorder_qty_recommended long"
 
@@ -95,6 +96,12 @@ def test_productions_meet_sums_not_every_example(spark, monkeypatch):
     assert joined == [2 * 15, 30 * 2 * 10]
 
 
+def test_accuracy_does_not_broadcast_the_panel(spark):
+    found = upcoming.accuracy_by_weeks_ahead(stage(_panel(spark, 3, 2, 30), "panel"), [dt.date(2024, 5, 20)])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.weeks_ahead, r.n_observations) for r in found.collect()} == {(h, 6) for h in range(1, 11)}
+
+
 def test_regression_from_sums_is_that_of_the_rows(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(300, 3)) * [1, 50, 0] + [2, 9, 0]
