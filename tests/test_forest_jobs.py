@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stockwise.operators.model import ForestParams, encode_features, fit_forest, score
+from stockwise.operators.model import ForestParams, _blocks, encode_features, fit_forest, score
 from stockwise.plans import jobs, planning
 from stockwise.sources.publish import published
 
@@ -64,3 +64,27 @@ def test_forest_does_not_depend_on_how_rows_arrive(spark):
     params = ForestParams(num_trees=3, max_depth=5)
     found = [score(fit_forest(train, params), encoded).select("id", "rf_forecast") for train in (encoded.repartition(3), encoded.orderBy(F.desc("id")).coalesce(2))]
     assert found[0].exceptAll(found[1]).isEmpty()
+
+
+def test_forest_splits_on_every_kind_of_feature_and_keeps_its_leaves_full(spark):
+    # Made-up rows: most share the value 0, and the units jump at 5, and again at depot L3.
+    rows = spark.range(4000).selectExpr(
+        "id", "concat('L', id % 5) AS depot", "cast(if(id % 10 < 8, 0, id % 9) as double) AS lag",
+        "cast(if(id % 10 >= 8 AND id % 9 >= 5, 20, 0) + if(id % 5 = 3, 7, 0) as long) AS units_requested",
+    )
+    encoded, names = encode_features(rows, ["lag"], ["depot"])
+    model = fit_forest(encoded, ForestParams(num_trees=4, max_depth=4))
+    assert score(model, encoded).where("abs(rf_forecast - units_requested) > 0.01").isEmpty()
+    shares = dict(zip(names, model.importances()))
+    assert shares["lag"] > 0.5 and shares["depot_L3"] > 0.05 and abs(sum(shares.values()) - 1) < 1e-9
+    few = fit_forest(encoded, ForestParams(num_trees=1, min_instances_per_node=4000))
+    assert len(few.trees[0]) == 1
+
+
+def test_forest_sends_sums_of_nodes_and_not_of_rows(spark):
+    # Made-up rows, each of them 50 times: equal rows are held once.
+    once = spark.range(300).selectExpr("concat('L', id % 3) AS depot", "cast(id % 20 as double) AS lag", "id % 20 + id % 3 AS units_requested")
+    encoded, _ = encode_features(once.crossJoin(spark.range(50)), ["lag"], ["depot"])
+    forest = fit_forest(encoded, ForestParams(num_trees=1, max_depth=1))
+    held = _blocks(encoded, forest)
+    assert held.count() == 60 and held.agg(F.sum("count")).first()[0] == 15_000
