@@ -226,3 +226,12 @@ def test_toxic_words_that_few_toxic_texts_have(spark):
     assert found == {doc_id: toxic for doc_id, _, toxic in rows}
     clean = toxicity.learn_toxicity(table, table.where("toxic = 0").select("doc_id", "toxic"))
     assert toxicity.score_toxicity(table, clean).where("predicted = 1").isEmpty()
+
+
+def test_leak_index_counts_every_document_and_rests_on_no_selection(spark):
+    # Made-up texts: the same words in each, once and with one of them many times.
+    words = [f"word{i}" for i in range(12)]
+    items = spark.createDataFrame([(i, " ".join(words[i : i + 4])) for i in range(8)], "item_id long, text string").collect()
+    once, often = (spark.createDataFrame([(d, " ".join([*words[d : d + 6], *[words[d]] * n])) for d in range(7)], "doc_id long, text string") for n in (0, 40))
+    found = [decontaminate.build_index(docs, items) for docs in (once, often)]
+    assert (found[0].idf == found[1].idf).all() and abs(found[0].directions - found[1].directions).max() < 1e-6
