@@ -1,8 +1,10 @@
 """Every job that rests on the forest, with a few trees."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stockwise.operators import model
 from stockwise.operators.model import ForestParams, _blocks, encode_features, fit_forest, score
 from stockwise.plans import jobs, planning
 from stockwise.sources.publish import published
@@ -88,3 +90,23 @@ def test_forest_sends_sums_of_nodes_and_not_of_rows(spark):
     forest = fit_forest(encoded, ForestParams(num_trees=1, max_depth=1))
     held = _blocks(encoded, forest)
     assert held.count() == 60 and held.agg(F.sum("count")).first()[0] == 15_000
+
+
+def test_columns_added_up_together_give_the_same_splits(spark, monkeypatch):
+    # Made-up rows, some of them repeated, with two numbers and two labels.
+    rows = spark.range(6000).selectExpr(
+        "concat('L', id % 6) AS depot", "concat('T', id % 4) AS kind", "cast(id * 7 % 13 as double) AS lag", "cast(id * 5 % 300 as double) AS mean",
+        "id % 6 * (id * 7 % 13) + id % 4 AS units_requested",
+    )
+    encoded, _ = encode_features(rows, ["lag", "mean"], ["depot", "kind"])
+    codes = np.array([[1, 2, 3], [0, 1, 0]], dtype=np.uint8).repeat(100, axis=0)
+    assert [group for group, _ in model._joined(codes, [4, 5, 6], 2)] == [[0, 1], [2]]
+    together = fit_forest(encoded, ForestParams(num_trees=3, max_depth=6))
+    monkeypatch.setattr(model, "_joined", lambda codes, sizes, nodes: [([c], codes[:, c].astype(np.int32)) for c in range(len(sizes))])
+    alone = fit_forest(encoded, ForestParams(num_trees=3, max_depth=6))
+    assert all(np.array_equal(a, b) for a, b in zip(together.trees, alone.trees))
+
+
+def test_samples_hold_a_row_as_often_as_it_occurs():
+    drawn = model._sampled(np.repeat([1, 5], 200_000), np.random.default_rng(3)).reshape(2, -1)
+    assert np.allclose(drawn.mean(axis=1), [1, 5], rtol=0.01) and np.allclose(drawn.var(axis=1), [1, 5], rtol=0.03)
