@@ -2,6 +2,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -235,3 +236,20 @@ def test_leak_index_counts_every_document_and_rests_on_no_selection(spark):
     once, often = (spark.createDataFrame([(d, " ".join([*words[d : d + 6], *[words[d]] * n])) for d in range(7)], "doc_id long, text string") for n in (0, 40))
     found = [decontaminate.build_index(docs, items) for docs in (once, often)]
     assert (found[0].idf == found[1].idf).all() and abs(found[0].directions - found[1].directions).max() < 1e-6
+
+
+def test_search_for_leaks_holds_little_for_each_word_of_a_long_text(spark):
+    # Made-up items of several sizes, and a long text of their words in which one of them stands whole at the end.
+    items = [[f"w{size}x{i}" for i in range(size)] for size in (12, 30, 60, 120, 200)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(items)]
+    index = decontaminate.build_index(spark.createDataFrame([("other words",)], "text string"), spark.createDataFrame(rows, "item_id long, text string").collect())
+    for i, words in enumerate(items):
+        for before in range(0, 40, 3):
+            assert decontaminate.leaks_in(" ".join(["other"] * before + words), index) == [(i, 1.0)]
+    mixed = [w for k in range(500) for w in [words[k * 7 % len(words)] for words in items] * 20]
+    at = index.lookup([w.encode() for w in mixed + items[0]])
+    tracemalloc.start()
+    found = decontaminate._candidates(index, at)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0][-1][1] == len(at) and peak < 1500 * len(at)
