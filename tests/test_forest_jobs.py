@@ -107,6 +107,22 @@ def test_columns_added_up_together_give_the_same_splits(spark, monkeypatch):
     assert all(np.array_equal(a, b) for a, b in zip(together.trees, alone.trees))
 
 
+def test_small_nodes_grow_in_one_task_and_have_the_same_splits(spark, monkeypatch):
+    # Made-up rows, whose units follow two numbers and a label.
+    rows = spark.range(6000).selectExpr(
+        "concat('L', id % 6) AS depot", "cast(id * 7 % 13 as double) AS lag", "cast(id * 5 % 300 as double) AS mean", "id % 6 * (id * 7 % 13) + id % 50 AS units_requested",
+    )
+    encoded, _ = encode_features(rows, ["lag", "mean"], ["depot"])
+    passes, split_large = [], model._split_large
+    monkeypatch.setattr(model, "_split_large", lambda *args: passes.append(1) or split_large(*args))
+    together = fit_forest(encoded, ForestParams(num_trees=3, max_depth=9))
+    assert not passes  # over the blocks, level by level
+    monkeypatch.setattr(model, "ROWS_PER_BLOCK", 600)
+    level_by_level = fit_forest(encoded, ForestParams(num_trees=3, max_depth=9))
+    assert len(passes) > 2 and np.allclose(together.importances(), level_by_level.importances())
+    assert score(together, encoded).exceptAll(score(level_by_level, encoded)).isEmpty()
+
+
 def test_samples_hold_a_row_as_often_as_it_occurs():
     drawn = model._sampled(np.repeat([1, 5], 200_000), np.random.default_rng(3)).reshape(2, -1)
     assert np.allclose(drawn.mean(axis=1), [1, 5], rtol=0.01) and np.allclose(drawn.var(axis=1), [1, 5], rtol=0.03)
