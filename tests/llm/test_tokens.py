@@ -21,6 +21,17 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizers):
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == [e.ids for e in whole]
 
 
+def test_words_of_letters_skip_the_steps_before_the_merges(tokenizers, monkeypatch):
+    # Made-up words: only the first piece and each new ending need the whole tokenizer.
+    text = "Start Straße, ovalino ovalinos, Éclat-7 ovalinos. ovalinos\nAnd naïve-7 Éclat,"
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(tokenizers, name)
+        encoder, asked = Encoder(path), []
+        monkeypatch.setattr(encoder, "_ids", lambda text, ids=encoder._ids: asked.append(text) or ids(text))
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert asked == ["Start", ",", "-7", ".", "\nAnd"]
+
+
 def test_store_round_trip(spark, odd_docs, no_docs, tokenizers):
     path, file = stage_path(spark, "tokens"), os.path.join(tokenizers, "word_bpe_49k.json")
     token_store.write_tokens(odd_docs.repartition(3), path, file, end_id=2)
